@@ -86,9 +86,20 @@ def root_priority(refs: DataFrame, commit_log: DataFrame) -> DataFrame:
     Roots whose commit is missing from the log or has no author time are left
     out. root_rank counts from 1 per repository.
     """
-    candidates = refs.where(is_release() | is_branch())
-    timed = ref_timestamps(candidates.select(*REF_COLUMNS), commit_log).where(F.col("author_ts").isNotNull())
-    timed = timed.withColumn("is_release", is_release())
+    candidates = refs.where(is_release() | is_branch()).select(
+        "repo_name", "ref_name", ref_commit().alias("commit_hash"), is_release().alias("is_release")
+    )
+    return rank_roots(candidates, commit_log)
+
+
+def rank_roots(candidates: DataFrame, commit_log: DataFrame) -> DataFrame:
+    """Rank (repo_name, ref_name, commit_hash, is_release) candidates as walk roots.
+
+    Releases come first, each group by unrounded author time, then ref_name
+    in code point order; candidates without a timed commit in the log drop out.
+    """
+    times = commit_times(commit_log, candidates)
+    timed = candidates.join(times, ["repo_name", "commit_hash"]).where(F.col("author_ts").isNotNull())
     ranked = ordered_rank(
         timed,
         ["repo_name"],

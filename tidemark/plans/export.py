@@ -71,20 +71,26 @@ def export_run(
     refs: DataFrame,
     taken_at: dt.datetime | str,
     prior: dict[str, DataFrame] | None = None,
+    commits: DataFrame | None = None,
+    roots: DataFrame | None = None,
+    attribution: DataFrame | None = None,
 ) -> ExportResult:
     """Export every repository named in ``commit_log`` or ``refs`` on top of ``prior`` (empty if None).
 
     New snapshot ids continue after the largest stored one, in repo_name
     order; branches are appended; releases are merged by key and never
     deleted; commits and parent edges of each exported repository replace
-    its earlier rows.
+    its earlier rows. Collapsed ``commits``, ranked ``roots`` and the
+    ``attribution`` may be passed in when already computed for these inputs.
     """
     spark = commit_log.sparkSession
     prior = prior or empty_state(spark)
-    commits = materialize(collapse_commits(commit_log), "export-commits")
-    roots = materialize(root_priority(refs, commit_log), "export-roots")
-    graph = build_graph(commits)
-    attribution = materialize(attr.commit_attribution(graph, roots), "export-attribution")
+    if commits is None:
+        commits = materialize(collapse_commits(commit_log), "export-commits")
+    if roots is None:
+        roots = materialize(root_priority(refs, commit_log), "export-roots")
+    if attribution is None:
+        attribution = materialize(attr.commit_attribution(build_graph(commits), roots), "export-attribution")
     failed = materialize(failed_repositories(refs, commit_log, attribution, commits), "export-failed")
 
     def ok(df: DataFrame) -> DataFrame:

@@ -13,12 +13,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import attribution as attr
+from tidemark.operators import reports as rp
 from tidemark.operators.commits import collapse_commits
 from tidemark.operators.graph import CommitGraph, build_graph
 from tidemark.operators.refs import root_priority
+from tidemark.plans.export import ExportResult, export_run, stored_prior_state
 from tidemark.session import materialize
 from tidemark.sources.readers import read_table
 
+# The ref listing was taken at this moment; exports of it are stamped with it.
+LISTING_TAKEN_AT = "2026-12-01 00:00:00"
+# Report date of the monthly calendars over this listing.
+REPORT_AS_OF = "2026-11-15"
+
 _OPEN: dict[tuple[str, str], "History"] = {}
 
 
@@ -63,3 +70,34 @@ class History:
     @cached_property
     def attribution(self) -> DataFrame:
         return materialize(attr.commit_attribution(self.graph, self.roots), "attribution")
+
+    @cached_property
+    def lead(self) -> DataFrame:
+        """Released commits with their lead days."""
+        return rp.commit_lead_times(self.attribution)
+
+    def _export(self, prior) -> ExportResult:
+        result = export_run(
+            self.commit_log,
+            self.refs,
+            LISTING_TAKEN_AT,
+            prior=prior,
+            commits=self.commits,
+            roots=self.roots,
+            attribution=self.attribution,
+        )
+        state = {name: materialize(df, f"state-{name}") for name, df in result.state.items()}
+        return ExportResult(state=state, failed=result.failed)
+
+    @cached_property
+    def fresh_export(self) -> ExportResult:
+        """The export of the listing into empty tables."""
+        return self._export(None)
+
+    @cached_property
+    def stored_export(self) -> ExportResult:
+        """The export of the listing on top of the stored snapshot, branch and release tables."""
+        prior = stored_prior_state(
+            self.spark, self.table("stored_snapshots"), self.table("stored_branches"), self.table("stored_releases")
+        )
+        return self._export(prior)

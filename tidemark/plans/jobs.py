@@ -8,10 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
+from pyspark.sql import functions as F
+
 from tidemark.operators import attribution as attr
 from tidemark.operators import commits as cm
+from tidemark.operators import models as md
 from tidemark.operators import refs as rf
-from tidemark.plans.history import History
+from tidemark.operators import reports as rp
+from tidemark.operators import similarity as sm
+from tidemark.operators import tables as tb
+from tidemark.plans.export import export_run
+from tidemark.plans.history import LISTING_TAKEN_AT, REPORT_AS_OF, History
+from tidemark.session import materialize, scratch_folder
+from tidemark.sources import jdbc_store
+from tidemark.sources import parquet_store as ps
+from tidemark.sources.schemas import STORED_SCHEMAS
 
 
 # ---------------------------------------------------------------- refs
@@ -129,3 +142,370 @@ def history_islands(spark: SparkSession, folder: str) -> DataFrame:
 
 def commit_generation_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return attr.commit_generation_numbers(History.open(spark, folder).graph)
+
+
+def load_commit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapse the raw history; quarantined raw rows and collapsed commits are written to a scratch folder."""
+    h = History.open(spark, folder)
+    collapsed, quarantine = cm.load_commit_history(h.commit_log)
+    out = scratch_folder(spark, "load-commit-history")
+    quarantine.write.parquet(os.path.join(out, "quarantine"))
+    collapsed.write.parquet(os.path.join(out, "commits"))
+    return spark.read.schema(collapsed.schema).parquet(os.path.join(out, "commits"))
+
+
+# ---------------------------------------------------------------- exports and stored tables
+
+
+def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the listing into empty tables, publish them (snapshots last) and count what was stored."""
+    h = History.open(spark, folder)
+    result = h.fresh_export
+    target = scratch_folder(spark, "export")
+    ps.publish_export(dict(result.state), result.failed, target)
+    return _stored_counts(spark, target, result.failed)
+
+
+def export_onto_stored_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the listing on top of the stored tables and count the resulting tables."""
+    h = History.open(spark, folder)
+    result = h.stored_export
+    target = scratch_folder(spark, "export-onto")
+    ps.publish_export(dict(result.state), result.failed, target)
+    return _stored_counts(spark, target, result.failed)
+
+
+def _stored_counts(spark, target, failed) -> DataFrame:
+    tables = ps.read_tables(spark, target)
+    rows = [(name, tables[name].count()) for name in ["repos", "snapshots", "branches", "releases", "commits", "commits_parent_child"]]
+    rows.append(("failed_repos", failed.count()))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def restart_export_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop an export while staging and again while publishing, restart, and count the stored tables.
+
+    The first attempt stops before its staging is complete, so it stays
+    hidden; the second stops after publishing part of the tables; the
+    restart finishes the staged run, which leaves the tables exactly as one
+    uninterrupted run would.
+    """
+    h = History.open(spark, folder)
+    result = h.fresh_export
+    target = scratch_folder(spark, "export-restart")
+    for stop in ("staging:releases", "commits"):
+        try:
+            ps.publish_export(dict(result.state), result.failed, target, stop_after=stop)
+        except ps.StoppedRun:
+            pass
+    ps.finish_unfinished(spark, target)
+    return _stored_counts(spark, target, result.failed)
+
+
+def persist_state_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six exported tables split by repository, read them back and compare as multisets."""
+    h = History.open(spark, folder)
+    state = h.fresh_export.state
+    target = scratch_folder(spark, "persist")
+    ps.write_tables(state, target)
+    back = ps.read_tables(spark, target)
+    return _compare(spark, state, back)
+
+
+def _compare(spark, written, back, failures=None) -> DataFrame:
+    rows = []
+    for name in ["repos", "snapshots", "branches", "releases", "commits", "commits_parent_child"]:
+        if failures and name in failures:
+            rows.append((name, back[name].count() if back.get(name) is not None else 0, False))
+            continue
+        a, b = written[name], back[name]
+        same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+        rows.append((name, b.count(), same))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, same boolean")
+
+
+def persist_state_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six exported tables to an embedded in-memory database in batches and read them back.
+
+    The embedded database lives inside this Spark process; point ``url`` of
+    ``sources.jdbc_store`` at a shared server for a real deployment.
+    """
+    import uuid
+
+    h = History.open(spark, folder)
+    state = h.fresh_export.state
+    url = f"jdbc:derby:memory:tidemark{uuid.uuid4().hex};create=true"
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    failures, back = {}, {}
+    for name in STORED_SCHEMAS:
+        try:
+            jdbc_store.write_table(state[name], url, name, driver=driver)
+        except Exception as exc:  # the write of one table failed, e.g. a name longer than its column
+            failures[name] = str(exc).splitlines()[0]
+        try:
+            back[name] = jdbc_store.read_table(spark, url, name, driver=driver)
+        except Exception:
+            back[name] = None
+    return _compare(spark, state, back, failures)
+
+
+def repo_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    st = History.open(spark, folder).fresh_export.state
+    return rp.repo_kpi_summary(st["repos"], st["snapshots"], st["branches"], st["commits"])
+
+
+def active_branch_count(spark: SparkSession, folder: str) -> DataFrame:
+    st = History.open(spark, folder).stored_export.state
+    return rp.branch_status_counts(st["snapshots"], st["branches"], st["commits"]).select(
+        "repo_name", "snapshot_id", "active_branch_count"
+    )
+
+
+def inactive_branch_count(spark: SparkSession, folder: str) -> DataFrame:
+    st = History.open(spark, folder).stored_export.state
+    return rp.branch_status_counts(st["snapshots"], st["branches"], st["commits"]).select(
+        "repo_name", "snapshot_id", "inactive_branch_count"
+    )
+
+
+def unreleased_commit_count(spark: SparkSession, folder: str) -> DataFrame:
+    st = History.open(spark, folder).stored_export.state
+    return rp.unreleased_commit_count(st["repos"], st["commits"])
+
+
+def upsert_repos(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    prior = h.table("stored_snapshots").select("repo_name").unionByName(h.table("stored_releases").select("repo_name")).distinct()
+    return tb.upsert_repos(prior, h.table("repo_registry"))
+
+
+def create_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return tb.create_snapshots(h.table("stored_snapshots"), h.refs.select("repo_name"), LISTING_TAKEN_AT)
+
+
+def branch_rows(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    new = tb.create_snapshots(h.table("stored_snapshots"), h.refs.select("repo_name"), LISTING_TAKEN_AT)
+    return tb.branch_rows(h.refs, new)
+
+
+def append_branches(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return tb.append_branches(h.table("stored_branches"), branch_rows(spark, folder))
+
+
+def release_rows(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return tb.release_rows(h.refs, h.commit_log)
+
+
+def upsert_releases(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return tb.upsert_releases(h.table("stored_releases"), tb.release_rows(h.refs, h.commit_log))
+
+
+def insert_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the releases whose key is not stored yet (a plain insert of those rows cannot clash)."""
+    h = History.open(spark, folder)
+    stored = h.table("stored_releases")
+    new = tb.release_rows(h.refs, h.commit_log).join(stored.select(*tb.RELEASE_KEY), tb.RELEASE_KEY, "left_anti")
+    return tb.insert_releases(stored, new)
+
+
+def _earlier_attribution(h: History) -> DataFrame:
+    """Attribution with roots from the stored state: stored releases, and branches of each latest stored snapshot."""
+    snaps = h.table("stored_snapshots")
+    latest = snaps.groupBy("repo_name").agg(
+        F.max(F.struct("snapshot_timestamp", "snapshot_id")).getField("snapshot_id").alias("snapshot_id")
+    )
+    branches = h.table("stored_branches").join(latest, ["repo_name", "snapshot_id"]).select(
+        "repo_name", F.col("branch_name").alias("ref_name"), "commit_hash", F.lit(False).alias("is_release")
+    ).distinct()
+    releases = h.table("stored_releases").select(
+        "repo_name", F.col("release_name").alias("ref_name"), "commit_hash", F.lit(True).alias("is_release")
+    )
+    roots = materialize(rf.rank_roots(releases.unionByName(branches), h.commit_log), "earlier-roots")
+    return materialize(attr.commit_attribution(h.graph, roots), "earlier-attribution")
+
+
+def save_commits(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return tb.save_commits(_earlier_attribution(h), h.attribution)
+
+
+def incremental_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the earlier attribution up to date, re-walking only repositories whose commits or roots changed."""
+    from tidemark.operators.incremental import update_attribution
+
+    h = History.open(spark, folder)
+    earlier = _earlier_attribution(h)
+    snaps = h.table("stored_snapshots")
+    latest = snaps.groupBy("repo_name").agg(
+        F.max(F.struct("snapshot_timestamp", "snapshot_id")).getField("snapshot_id").alias("snapshot_id")
+    )
+    earlier_roots = rf.rank_roots(
+        h.table("stored_releases")
+        .select("repo_name", F.col("release_name").alias("ref_name"), "commit_hash", F.lit(True).alias("is_release"))
+        .unionByName(
+            h.table("stored_branches")
+            .join(latest, ["repo_name", "snapshot_id"])
+            .select("repo_name", F.col("branch_name").alias("ref_name"), "commit_hash", F.lit(False).alias("is_release"))
+            .distinct()
+        ),
+        h.commit_log,
+    )
+    return update_attribution(earlier, h.commits, earlier_roots, h.commits, h.roots)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return tb.constraint_violations(
+        h.table("repo_registry"),
+        h.table("stored_snapshots"),
+        h.table("stored_branches"),
+        h.table("stored_releases"),
+        h.commits,
+        h.commit_log,
+    )
+
+
+def cascade_repo_changes(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    tables = {
+        "snapshots": h.table("stored_snapshots"),
+        "branches": h.table("stored_branches"),
+        "releases": h.table("stored_releases"),
+    }
+    existing = tables["snapshots"].select("repo_name").unionByName(tables["branches"].select("repo_name")).unionByName(
+        tables["releases"].select("repo_name")
+    )
+    mapping = tb.resolve_repo_changes(h.table("repo_changes"), existing)
+    changed = tb.cascade_repo_changes(mapping, tables)
+    out = None
+    for name, df in changed.items():
+        part = df.groupBy("repo_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(name).alias("table_name"), "repo_name", "rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- reports over the attribution
+
+
+def branch_heads(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.branch_heads(h.table("stored_branches"), h.attribution)
+
+
+def commit_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return History.open(spark, folder).lead
+
+
+def lead_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.lead_time_by_month(History.open(spark, folder).lead)
+
+
+def monthly_released_commits(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.monthly_released_commits(h.fresh_export.state["repos"], h.lead.unionByName(_unleaded(h)), REPORT_AS_OF)
+
+
+def _unleaded(h: History) -> DataFrame:
+    """Released commits without a commit time: counted as released, absent from lead-time means."""
+    return (
+        h.attribution.where(F.col("release_timestamp").isNotNull() & F.col("commit_timestamp").isNull())
+        .withColumn("lead_days", F.lit(None).cast("bigint"))
+    )
+
+
+def monthly_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.monthly_lead_time(h.fresh_export.state["repos"], h.lead, REPORT_AS_OF)
+
+
+def branch_status_detail(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.branch_status_detail(h.refs, h.attribution)
+
+
+def branch_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    heads = h.refs.where(F.col("ref_name").startswith("refs/heads/")).select("repo_name", F.col("object_id").alias("commit_hash"))
+    return rp.branch_staleness(h.refs, rf.commit_times(h.commit_log, heads), h.attribution, LISTING_TAKEN_AT[:10])
+
+
+def unreleased_work_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.unreleased_work_by_branch(History.open(spark, folder).attribution)
+
+
+def lead_time_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.lead_time_by_release(History.open(spark, folder).lead)
+
+
+def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.lead_time_percentiles(History.open(spark, folder).lead)
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.approx_lead_time_quantiles(History.open(spark, folder).lead)
+
+
+def release_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.release_cadence(History.open(spark, folder).roots)
+
+
+def monthly_release_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.monthly_release_volume(upsert_releases(spark, folder), REPORT_AS_OF)
+
+
+def release_volume_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.release_volume_trend(monthly_release_volume(spark, folder))
+
+
+def snapshot_branch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.snapshot_branch_changes(h.table("stored_snapshots"), h.table("stored_branches"))
+
+
+def branch_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.branch_lifetimes(h.table("stored_snapshots"), h.table("stored_branches"))
+
+
+def registry_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return rp.registry_reconciliation(h.table("repo_registry"), h.commit_log, h.refs)
+
+
+# ---------------------------------------------------------------- forks and sketches
+
+
+def fork_shared_commits(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.fork_shared_commits(History.open(spark, folder).commit_log)
+
+
+def approx_fork_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.approx_fork_similarity(History.open(spark, folder).commit_log)
+
+
+def approx_distinct_commits(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.approx_distinct_commits(History.open(spark, folder).commit_log)
+
+
+# ---------------------------------------------------------------- learned estimates
+
+
+def release_eta_model(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return md.release_eta(h.lead, h.attribution, LISTING_TAKEN_AT[:10])
+
+
+def branch_release_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return md.branch_release_likelihood(h.table("stored_snapshots"), h.table("stored_branches"), h.attribution, h.refs)
+
+
+def lead_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return md.lead_time_anomalies(History.open(spark, folder).lead)
