@@ -122,59 +122,43 @@ class CommitGraph:
         return materialize(delta, "walk-sweep")
 
     def tree_positions(self) -> DataFrame:
-        """(id, tree_root, tree_depth): end of each commit's first-parent chain and the distance to it.
-
-        Binary lifting: from the highest level down, jump whenever a jump exists.
-        """
-        state = self.nodes.select("id", F.col("id").alias("cur"), F.lit(0).cast("bigint").alias("depth"))
-        for level in reversed(range(len(self.jumps))):
-            jump = self.jumps[level]
-            state = state.join(jump, F.col("cur") == F.col("node"), "left").select(
-                "id",
-                F.coalesce("anc", "cur").alias("cur"),
-                (F.col("depth") + F.when(F.col("anc").isNotNull(), F.lit(1 << level)).otherwise(0)).alias("depth"),
-            )
-        state = materialize(state, "tree-climb")
-        return state.select("id", F.col("cur").alias("tree_root"), F.col("depth").alias("tree_depth"))
+        """(id, tree_root, tree_depth): end of each commit's first-parent chain and the distance to it."""
+        return _climb(self.nodes.select("id"), self.jumps)
 
     def generations(self) -> DataFrame:
         """(id, generation): 1 for a commit without parents in the log, else 1 + its parents' largest.
 
-        Starts from first-parent depth, then raises commits whose other parents
-        are deeper and pushes each raise down to first-parent descendants
-        through the jump tables; stops when no value changes.
+        The generation is the length of the longest parent path, so it equals
+        the depth in a spanning tree that links every commit to its deepest
+        parent. Starting from the first-parent tree, every commit whose other
+        parent is deeper than its tree parent switches to its deepest parent;
+        depths are taken again by pointer doubling over the new tree. Depths
+        only grow and stop when no edge is violated, and each switch puts a
+        whole merged side branch on the tree at once, so a history of many
+        merged branches settles in a few rounds rather than one per merge.
         """
-        positions = self.tree_positions()
-        state = materialize(positions.select("id", (F.col("tree_depth") + 1).alias("label")), "generation")
-        cross = self.cross_edges
-        higher = _AGGREGATES["max"][1]
-        changed = state
+        ids = self.nodes.select("id")
+        tree = self.edges.where("is_tree").select("child", "parent")
+        jumps = self.jumps
         for _ in range(MAX_ROUNDS):
-            raised = (
-                changed.join(cross, F.col("id") == F.col("parent"))
-                .groupBy(F.col("child").alias("id"))
-                .agg((F.max("label") + 1).alias("label"))
+            depth = _climb(ids, jumps).select("id", (F.col("tree_depth") + 1).alias("gen"))
+            offers = (
+                self.edges.join(depth.withColumnRenamed("id", "parent").withColumnRenamed("gen", "parent_gen"), "parent")
+                .groupBy("child")
+                .agg(F.max_by("parent", F.struct("parent_gen", "parent")).alias("best"), F.max("parent_gen").alias("best_gen"))
             )
-            delta = materialize(_improving(raised, state, ["id"], higher), "generation-raise")
-            if delta.isEmpty():
-                return state.select("id", F.col("label").alias("generation"))
-            # Push each raise down to first-parent descendants: x gets V(jump_k(x)) + 2**k.
-            for level, jump in enumerate(self.jumps):
-                spread = delta.join(jump, F.col("id") == F.col("anc"), "left").select(
-                    F.explode(
-                        F.array(
-                            F.struct(F.col("id").alias("id"), F.col("label").alias("label")),
-                            F.struct(F.col("node").alias("id"), (F.col("label") + (1 << level)).alias("label")),
-                        )
-                    ).alias("e")
-                )
-                moved = spread.select("e.id", "e.label").where(F.col("id").isNotNull())
-                delta = _improving(moved.groupBy("id").agg(F.max("label").alias("label")), state, ["id"], higher)
-            delta = materialize(delta, "generation-sweep")
-            state = materialize(
-                state.unionByName(delta).groupBy("id").agg(F.max("label").alias("label")), "generation"
+            switch = materialize(
+                offers.join(depth.withColumnRenamed("id", "child"), "child")
+                .where(F.col("best_gen") + 1 > F.col("gen"))
+                .select("child", F.col("best").alias("parent")),
+                "generation-switch",
             )
-            changed = delta
+            if switch.isEmpty():
+                return depth.select("id", F.col("gen").cast("bigint").alias("generation"))
+            tree = materialize(
+                tree.join(switch.select("child"), "child", "left_anti").unionByName(switch), "generation-tree"
+            )
+            jumps = _jump_tables(tree)
         raise RuntimeError("generation numbers did not converge; the history may contain a cycle")
 
     def components(self) -> DataFrame:
@@ -255,17 +239,34 @@ def build_graph(commits: DataFrame) -> CommitGraph:
         F.coalesce(F.col("parent_hash") == F.col("first_parent"), F.lit(False)).alias("is_tree"),
     )
     edges = materialize(edges.where(F.col("child") != F.col("parent")), "graph-edges")
-    jump = materialize(
-        edges.where("is_tree").select(F.col("child").alias("node"), F.col("parent").alias("anc")), "graph-jump"
-    )
+    jumps = _jump_tables(edges.where("is_tree").select("child", "parent"))
+    return CommitGraph(nodes=nodes, edges=edges, jumps=jumps)
+
+
+def _jump_tables(tree: DataFrame) -> list[DataFrame]:
+    """Pointer-doubling tables of a forest given as (child, parent) links: level k jumps 2**k links."""
+    jump = materialize(tree.select(F.col("child").alias("node"), F.col("parent").alias("anc")), "graph-jump")
     jumps: list[DataFrame] = []
     while not jump.isEmpty():
         if len(jumps) >= MAX_LEVELS:
-            raise RuntimeError("first-parent chains do not end; the history contains a cycle")
+            raise RuntimeError("parent chains do not end; the history contains a cycle")
         jumps.append(jump)
         a, b = jump.alias("a"), jump.alias("b")
         jump = materialize(
             a.join(b, F.col("a.anc") == F.col("b.node")).select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc")),
             "graph-jump",
         )
-    return CommitGraph(nodes=nodes, edges=edges, jumps=jumps)
+    return jumps
+
+
+def _climb(ids: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """(id, tree_root, tree_depth) by binary lifting: from the highest level down, jump whenever possible."""
+    state = ids.select("id", F.col("id").alias("cur"), F.lit(0).cast("bigint").alias("depth"))
+    for level in reversed(range(len(jumps))):
+        state = state.join(jumps[level], F.col("cur") == F.col("node"), "left").select(
+            "id",
+            F.coalesce("anc", "cur").alias("cur"),
+            (F.col("depth") + F.when(F.col("anc").isNotNull(), F.lit(1 << level)).otherwise(0)).alias("depth"),
+        )
+    state = materialize(state, "tree-climb")
+    return state.select("id", F.col("cur").alias("tree_root"), F.col("depth").alias("tree_depth"))

@@ -10,12 +10,6 @@ heads AS (
     SELECT repo_name, snapshot_id, branch_name, count(DISTINCT commit_hash) AS n, min(commit_hash) AS head
     FROM stored_branches GROUP BY 1, 2, 3
 )
-SELECT o.repo_name, o.snapshot_id, o.previous_snapshot_id, c.branch_name AS cur_name, c.n AS cur_n, c.head AS cur_head,
-           p.branch_name AS prev_name, p.n AS prev_n, p.head AS prev_head
-    FROM ordered o
-    LEFT JOIN heads c ON c.repo_name = o.repo_name AND c.snapshot_id = o.snapshot_id
-    FULL JOIN heads p ON p.repo_name = o.repo_name AND p.snapshot_id = o.previous_snapshot_id AND p.branch_name = c.branch_name
-)
 SELECT o.repo_name, o.snapshot_id, o.previous_snapshot_id,
        (SELECT count(*) FROM heads c WHERE c.repo_name = o.repo_name AND c.snapshot_id = o.snapshot_id
           AND NOT EXISTS (SELECT 1 FROM heads p WHERE p.repo_name = o.repo_name AND p.snapshot_id = o.previous_snapshot_id AND p.branch_name = c.branch_name)) AS added,
