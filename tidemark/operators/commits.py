@@ -12,7 +12,7 @@ KEY = ["repo_name", "commit_hash"]
 
 def _parent_set(parents: str = "parents"):
     """A row's parents as a set: null counts as empty, order and repeats are ignored."""
-    return F.array_sort(F.array_distinct(F.coalesce(F.col(parents), F.array().cast("array<string>"))))
+    return F.array_sort(F.array_distinct(F.array_compact(F.coalesce(F.col(parents), F.array().cast("array<string>")))))
 
 
 def collapse_commits(commit_log: DataFrame) -> DataFrame:
@@ -61,6 +61,64 @@ def collapse_commits(commit_log: DataFrame) -> DataFrame:
     )
 
 
+PARTIAL_COLUMNS = ["raw_rows", "ts_rows", "min_ts", "max_ts", "min_set", "max_set", "sets", "first_parent"]
+
+
+def commit_partials(commit_log: DataFrame) -> DataFrame:
+    """Mergeable per-commit summary of a slice of raw rows (one micro-batch, one file).
+
+    Two summaries of the same commit merge with ``merge_commit_partials``;
+    merging all slices gives the same verdict as ``collapse_commits`` over
+    the union of the rows, whatever the split.
+    """
+    rows = commit_log.select(
+        *KEY,
+        "author_ts",
+        _parent_set().alias("_set"),
+        F.try_element_at(F.col("parents"), F.lit(1)).alias("_first"),
+    )
+    return rows.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count("author_ts").alias("ts_rows"),
+        F.min("author_ts").alias("min_ts"),
+        F.max("author_ts").alias("max_ts"),
+        F.min("_set").alias("min_set"),
+        F.max("_set").alias("max_set"),
+        F.collect_set("_set").alias("sets"),
+        F.min("_first").alias("first_parent"),
+    )
+
+
+def merge_commit_partials(partials: DataFrame) -> DataFrame:
+    """Combine commit summaries and give the collapsed commit with its verdict (as ``collapse_commits``)."""
+    agg = partials.groupBy(*KEY).agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum("ts_rows").alias("_ts_rows"),
+        F.min("min_ts").alias("author_ts"),
+        F.max("max_ts").alias("_max_ts"),
+        F.min("min_set").alias("_min_set"),
+        F.max("max_set").alias("_max_set"),
+        F.flatten(F.collect_list("sets")).alias("_sets"),
+        F.min("first_parent").alias("first_parent"),
+    )
+    ts_conflict = (F.col("author_ts") != F.col("_max_ts")) | (
+        (F.col("_ts_rows") > 0) & (F.col("_ts_rows") < F.col("raw_rows"))
+    )
+    conflict = ts_conflict | (F.col("_min_set") != F.col("_max_set"))
+    problem = (
+        F.when(conflict, F.lit("conflict"))
+        .when(F.col("author_ts").isNull(), F.lit("null_author"))
+        .when(out_of_stored_range("author_ts"), F.lit("out_of_range"))
+    )
+    return agg.select(
+        *KEY,
+        "author_ts",
+        F.array_sort(F.array_distinct(F.flatten("_sets"))).alias("parents"),
+        F.col("raw_rows").cast("bigint").alias("raw_rows"),
+        problem.alias("problem"),
+    )
+
+
 def load_commit_history(commit_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapsed commits (the stored columns) and the quarantined raw rows of problem commits."""
     collapsed = collapse_commits(commit_log)

@@ -509,3 +509,51 @@ def branch_release_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return md.lead_time_anomalies(History.open(spark, folder).lead)
+
+
+# ---------------------------------------------------------------- streams over the input folder
+
+
+def _stream_source(folder: str, table: str) -> str:
+    """The table's files as a stream source (a glob, as a file stream reads folders)."""
+    return os.path.join(folder, f"{table}*.parquet")
+
+
+def stream_commit_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.streaming import pipelines as pl
+
+    work = scratch_folder(spark, "stream-commits")
+    source = _stream_source(folder, "commit_log")
+    pl.ingest_commits(spark, source, os.path.join(work, "store"), os.path.join(work, "checkpoint"))
+    pl.quarantine_commits(spark, source, os.path.join(work, "store"), os.path.join(work, "quarantine"))
+    return pl.ingested_commits_view(spark, os.path.join(work, "store"))
+
+
+def stream_ref_heads(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.streaming import pipelines as pl
+
+    work = scratch_folder(spark, "stream-heads")
+    pl.follow_ref_heads(spark, _stream_source(folder, "ref_updates"), os.path.join(work, "store"), os.path.join(work, "checkpoint"))
+    return pl.ref_heads_view(spark, os.path.join(work, "store"))
+
+
+def ref_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.streaming import pipelines as pl
+
+    return pl.ref_state_as_of(History.open(spark, folder).table("ref_updates"), "2026-09-01 00:00:00")
+
+
+def stream_release_detection(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.streaming import pipelines as pl
+
+    work = scratch_folder(spark, "stream-releases")
+    pl.detect_releases(spark, _stream_source(folder, "ref_updates"), os.path.join(work, "store"), os.path.join(work, "checkpoint"))
+    return pl.releases_view(spark, os.path.join(work, "store"))
+
+
+def stream_push_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.streaming import pipelines as pl
+
+    work = scratch_folder(spark, "stream-pushes")
+    pl.count_push_activity(spark, _stream_source(folder, "ref_updates"), os.path.join(work, "store"), os.path.join(work, "checkpoint"))
+    return pl.push_activity_view(spark, os.path.join(work, "store"))
