@@ -22,8 +22,8 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidemark.session import materialize
 from tidemark.sources.schemas import STORED_SCHEMAS, WRITE_ORDER
 
 
@@ -50,8 +50,18 @@ def _mark(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
-    """Write one stored table split by repository, replacing only the repositories present in ``df``."""
+    """Write one stored table split by repository, replacing only the repositories present in ``df``.
+
+    ``repos`` holds nothing but the name, so it is kept as one unsplit table:
+    the names written are merged into the stored ones.
+    """
     cols = [f.name for f in STORED_SCHEMAS[name].fields]
+    if cols == ["repo_name"]:
+        spark = df.sparkSession
+        merged = read_table(spark, path, name).unionByName(df.select(*cols)).distinct()
+        staged = materialize(merged, "repos-merge")
+        staged.write.mode("overwrite").parquet(path)
+        return
     (
         df.select(*cols)
         .repartition("repo_name")
@@ -67,6 +77,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = STORED_SCHEMAS[name]
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    if [f.name for f in schema.fields] == ["repo_name"]:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
 
 
@@ -138,13 +150,3 @@ def finish_unfinished(spark: SparkSession, target: str) -> list[str]:
             _publish(spark, os.path.join(target, "_staging", run), target)
             finished.append(run)
     return finished
-
-
-def failed_of_last_run(spark: SparkSession, target: str) -> DataFrame | None:
-    """Failed repositories of the most recent completed run, if any."""
-    base = os.path.join(target, "_staging")
-    done = [r for r in list_dir(spark, base) if path_exists(spark, os.path.join(base, r, "_DONE"))]
-    if not done:
-        return None
-    latest = max(done, key=lambda r: spark.read.json(os.path.join(base, r, "_DONE")).select(F.lit(r)).count() and r)
-    return spark.read.parquet(os.path.join(base, latest, "failed_repos"))
