@@ -21,6 +21,10 @@ from tidemark.sources.schemas import COMMIT_LOG, REF_UPDATES
 from tidemark.streaming.sinks import batch_writer, latest_by_key, read_batches, run_available
 
 
+# A delivered event: a repeated delivery differs only in received_at.
+EVENT_IDENTITY = ["event_id", "repo_name", "ref_name", "old_id", "new_id", "pushed_at"]
+
+
 def commit_file_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(COMMIT_LOG)
     if max_files:
@@ -110,7 +114,7 @@ RELEASES_SCHEMA = "repo_name string, ref_name string, object_id string, first_pu
 def detect_releases(spark: SparkSession, source: str, store: str, checkpoint: str, max_files: int | None = None) -> None:
     """Track every release tag pushed to the feed; announce each release once, in the batch that first sees it."""
     stream = ref_update_stream(spark, source, max_files)
-    events = stream.where(is_release() & (F.col("new_id") != ZERO_ID)).dropDuplicates(["event_id"])
+    events = stream.where(is_release() & (F.col("new_id") != ZERO_ID)).dropDuplicates(EVENT_IDENTITY)
     releases = events.groupBy("repo_name", "ref_name").agg(
         F.min(F.struct("pushed_at", "event_id", "new_id")).alias("first"), F.count(F.lit(1)).alias("events")
     )
@@ -152,7 +156,7 @@ def count_push_activity(spark: SparkSession, source: str, store: str, checkpoint
     """
     stream = ref_update_stream(spark, source, max_files)
     day = F.to_date("pushed_at").alias("day")
-    events = stream.dropDuplicates(["event_id"]).groupBy("repo_name", day).agg(
+    events = stream.dropDuplicates(EVENT_IDENTITY).groupBy("repo_name", day).agg(
         F.count(F.lit(1)).alias("pushes"),
         F.count_if(F.col("old_id") == ZERO_ID).alias("creates"),
         F.count_if(F.col("new_id") == ZERO_ID).alias("deletes"),
