@@ -102,3 +102,16 @@ def test_deep_chain_needs_few_steps(spark):
     assert owners.count() == n
     line = attr.first_parent_mainline(graph, refs)
     assert line.agg({"depth": "max"}).first()[0] == n - 1
+
+
+def test_large_graph_sweeps_match(spark, monkeypatch):
+    """The broadcast form of later sweeps, used on large graphs, gives the same attribution."""
+    import tidemark.operators.graph as graph_module
+
+    monkeypatch.setattr(graph_module, "SINGLE_PLAN_COMMITS", -1)
+    commits, refs = random_history(11)
+    log = spark.createDataFrame(commits, COMMIT_LOG)
+    ref_df = spark.createDataFrame(refs, REFS)
+    graph = build_graph(collapse_commits(log))
+    got = {(r.repo_name, r.commit_hash): r.root_name for r in attr.commit_attribution(graph, root_priority(ref_df, log)).collect()}
+    assert got == sequential_walk(commits, refs)

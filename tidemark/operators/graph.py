@@ -33,6 +33,10 @@ from tidemark.session import materialize
 MAX_LEVELS = 48
 # Outer rounds of merge crossings before a walk gives up rather than answer partially.
 MAX_ROUNDS = 100_000
+# Up to this many commits a sweep over small deltas stays one plan (shuffling the
+# jump tables is cheap); above it, later sweeps broadcast the delta against each
+# jump table instead, so the tables and the state are never shuffled whole.
+SINGLE_PLAN_COMMITS = 5_000_000
 
 _AGGREGATES = {
     "min": (F.min, lambda new, old: new < old),
@@ -53,6 +57,7 @@ class CommitGraph:
     nodes: DataFrame
     edges: DataFrame
     jumps: list[DataFrame]
+    size: int = 0
 
     @property
     def cross_edges(self) -> DataFrame:
@@ -81,45 +86,69 @@ class CommitGraph:
         each commit that is a seed or an ancestor of a seed of that tag, the
         ``aggregate`` ('min', 'max' or 'bit_or') of the labels of all such seeds.
         With ``cross=False`` only first-parent edges are followed.
+
+        The state is kept as the list of written improvement pieces (the first
+        full sweep, then each round's small delta), so a round never rewrites
+        or reshuffles the whole state; candidates are checked against it with
+        joins in which the small side can be broadcast.
         """
         agg, improves = _AGGREGATES[aggregate]
         key = [*tags, "id"]
         delta = materialize(seeds.groupBy(*key).agg(agg("label").alias("label")), "walk-seed")
-        state: DataFrame | None = None
+        pieces: list[DataFrame] = []
         for _ in range(MAX_ROUNDS):
-            delta = self._sweep_up(delta, state, key, agg, improves)
-            state = delta if state is None else materialize(
-                state.unionByName(delta).groupBy(*key).agg(agg("label").alias("label")), "walk-state"
-            )
+            delta = self._sweep_up(delta, pieces, key, agg, improves)
+            pieces.append(delta)
             if not cross:
-                return state
+                break
             hop = (
                 delta.join(self.cross_edges, F.col("id") == F.col("child"))
                 .select(*tags, F.col("parent").alias("id"), "label")
                 .groupBy(*key)
                 .agg(agg("label").alias("label"))
             )
-            delta = materialize(_improving(hop, state, key, improves), "walk-hop")
+            delta = materialize(_improving(hop, pieces, key, agg, improves), "walk-hop")
             if delta.isEmpty():
-                return state
-        raise RuntimeError("ancestor walk did not converge; the history may contain a cycle")
-
-    def _sweep_up(self, delta, state, key, agg, improves) -> DataFrame:
-        """Push ``delta`` through the jump tables, keeping only labels that improve on ``state``.
-
-        Each level reads the previous one once (a left join that emits both the
-        commit and its jump target), so a whole sweep is one linear plan of
-        ``len(jumps)`` join-aggregate steps, written out once at the end.
+                break
+        else:
+            raise RuntimeError("ancestor walk did not converge; the history may contain a cycle")
+        if len(pieces) == 1:
+            return pieces[0]
+        return materialize(_union(pieces).groupBy(*key).agg(agg("label").alias("label")), "walk-state")
+
+    def _sweep_up(self, delta, pieces, key, agg, improves) -> DataFrame:
+        """Push ``delta`` through the jump tables, keeping only labels that improve on ``pieces``.
+
+        The first sweep covers the whole graph: each level reads the previous
+        one once (a left join emitting both the commit and its jump target),
+        so the sweep is one linear plan written once. On graphs up to
+        ``SINGLE_PLAN_COMMITS`` later sweeps do the same and drop
+        non-improving labels at the end. On larger graphs later sweeps carry
+        small deltas: each level is an inner join in which the delta can be
+        broadcast against the jump table, pruned and written before the next.
         """
         tags = key[:-1]
+        if not pieces or self.size <= SINGLE_PLAN_COMMITS:
+            for jump in self.jumps:
+                spread = delta.join(jump, F.col("id") == F.col("node"), "left").select(
+                    *tags, F.explode(F.array(F.col("id"), F.col("anc"))).alias("id"), "label"
+                )
+                delta = spread.where(F.col("id").isNotNull()).groupBy(*key).agg(agg("label").alias("label"))
+            if pieces:
+                delta = _improving(delta, pieces, key, agg, improves)
+            return materialize(delta, "walk-sweep")
         for jump in self.jumps:
-            spread = delta.join(jump, F.col("id") == F.col("node"), "left").select(
-                *tags, F.explode(F.array(F.col("id"), F.col("anc"))).alias("id"), "label"
+            moved = (
+                delta.join(jump, F.col("id") == F.col("node"))
+                .select(*tags, F.col("anc").alias("id"), "label")
+                .groupBy(*key)
+                .agg(agg("label").alias("label"))
+            )
+            moved = _improving(moved, pieces, key, agg, improves)
+            delta = materialize(
+                delta.unionByName(moved).groupBy(*key).agg(agg("label").alias("label")), "walk-sweep"
             )
-            delta = spread.where(F.col("id").isNotNull()).groupBy(*key).agg(agg("label").alias("label"))
-            if state is not None:
-                delta = _improving(delta, state, key, improves)
-        return materialize(delta, "walk-sweep")
+        return delta
 
     def tree_positions(self) -> DataFrame:
         """(id, tree_root, tree_depth): end of each commit's first-parent chain and the distance to it."""
@@ -193,7 +222,7 @@ class CommitGraph:
                 .agg(F.min("label").alias("label"))
             )
             delta = materialize(
-                _improving(offered, label, ["id"], lambda new, old: new < old), "island-delta"
+                _improving(offered, label, ["id"], F.min, lambda new, old: new < old), "island-delta"
             )
             if delta.isEmpty():
                 break
@@ -208,9 +237,27 @@ class CommitGraph:
         )
 
 
-def _improving(candidates: DataFrame, state: DataFrame, key: list[str], improves) -> DataFrame:
-    """Candidate labels that are new for their key or better than the stored one."""
-    old = state.withColumnRenamed("label", "_old")
+def _union(pieces: list[DataFrame]) -> DataFrame:
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _improving(candidates: DataFrame, state, key: list[str], agg, improves) -> DataFrame:
+    """Candidate labels that are new for their key or better than the stored ones.
+
+    ``state`` is one table or a list of pieces whose labels combine with
+    ``agg``. Only the stored labels of the candidates' keys are looked up (an
+    inner join that can broadcast the candidates), so the stored state is
+    scanned but never shuffled whole.
+    """
+    stored = _union(state) if isinstance(state, list) else state
+    old = (
+        stored.join(candidates.select(*key), key)
+        .groupBy(*key)
+        .agg(agg("label").alias("_old"))
+    )
     joined = candidates.join(old, key, "left")
     return joined.where(F.col("_old").isNull() | improves(F.col("label"), F.col("_old"))).select(*key, "label")
 
@@ -240,7 +287,7 @@ def build_graph(commits: DataFrame) -> CommitGraph:
     )
     edges = materialize(edges.where(F.col("child") != F.col("parent")), "graph-edges")
     jumps = _jump_tables(edges.where("is_tree").select("child", "parent"))
-    return CommitGraph(nodes=nodes, edges=edges, jumps=jumps)
+    return CommitGraph(nodes=nodes, edges=edges, jumps=jumps, size=nodes.count())
 
 
 def _jump_tables(tree: DataFrame) -> list[DataFrame]:
