@@ -122,20 +122,29 @@ class CommitGraph:
         The first sweep covers the whole graph: each level reads the previous
         one once (a left join emitting both the commit and its jump target),
         so the sweep is one linear plan written once. On graphs up to
-        ``SINGLE_PLAN_COMMITS`` later sweeps do the same and drop
-        non-improving labels at the end. On larger graphs later sweeps carry
+        ``SINGLE_PLAN_COMMITS`` later sweeps do the same, dropping at every
+        level the labels that do not improve on the state aggregated once per
+        round. On larger graphs later sweeps carry
         small deltas: each level is an inner join in which the delta can be
         broadcast against the jump table, pruned and written before the next.
         """
         tags = key[:-1]
         if not pieces or self.size <= SINGLE_PLAN_COMMITS:
+            stored = None
+            if pieces:
+                stored = materialize(
+                    _union(pieces).groupBy(*key).agg(agg("label").alias("_old")), "walk-stored"
+                )
             for jump in self.jumps:
                 spread = delta.join(jump, F.col("id") == F.col("node"), "left").select(
                     *tags, F.explode(F.array(F.col("id"), F.col("anc"))).alias("id"), "label"
                 )
                 delta = spread.where(F.col("id").isNotNull()).groupBy(*key).agg(agg("label").alias("label"))
-            if pieces:
-                delta = _improving(delta, pieces, key, agg, improves)
+                if stored is not None:
+                    # One left join reads the level once, so the plan stays linear.
+                    delta = delta.join(stored, key, "left").where(
+                        F.col("_old").isNull() | improves(F.col("label"), F.col("_old"))
+                    ).select(*key, "label")
             return materialize(delta, "walk-sweep")
         for jump in self.jumps:
             moved = (
