@@ -115,74 +115,122 @@ def _main_heads(refs: DataFrame) -> DataFrame:
     )
 
 
-def _difference_counts(graph: CommitGraph, pairs: DataFrame) -> DataFrame:
-    """For pairs (tag, repo_name, a_commit, b_commit): commits reached only from a, and only from b.
+def _index_runs(reached: DataFrame) -> DataFrame:
+    """(id, lo, hi): the interval list of each reached commit, one row per interval."""
+    return reached.select("id", F.explode("label").alias("r")).select("id", F.col("r.lo").alias("lo"), F.col("r.hi").alias("hi"))
 
-    Each pair walks with a two-bit label (1 = reached from a, 2 = from b)
-    combined by OR, so every commit ends with the set of sides that reach it.
-    Pairs are numbered first so the walk shuffles a long, not the tag.
-    """
-    pairs = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()), "pairs")
-    a = graph.node_ids(pairs.select("pair", "repo_name", F.col("a_commit").alias("commit_hash"))).select(
-        "pair", "id", F.lit(1).alias("label")
-    )
-    b = graph.node_ids(pairs.select("pair", "repo_name", F.col("b_commit").alias("commit_hash"))).select(
-        "pair", "id", F.lit(2).alias("label")
-    )
-    reached = graph.propagate_to_ancestors(a.unionByName(b), "bit_or", tags=("pair",))
-    counts = reached.groupBy("pair").agg(
-        F.count_if(F.col("label") == 1).alias("only_a"), F.count_if(F.col("label") == 2).alias("only_b")
-    )
-    return pairs.join(counts, "pair", "left").select(
-        "tag",
-        F.coalesce("only_a", F.lit(0)).cast("bigint").alias("only_a"),
-        F.coalesce("only_b", F.lit(0)).cast("bigint").alias("only_b"),
+
+def _seed_runs(graph: CommitGraph, indexed: DataFrame) -> DataFrame:
+    """Seeds (id, label) for (repo_name, commit_hash, idx) rows: the one-point interval [idx, idx]."""
+    return graph.node_ids(indexed).select(
+        "id", F.array(F.struct(F.col("idx").cast("bigint").alias("lo"), F.col("idx").cast("bigint").alias("hi"))).alias("label")
     )
 
 
 def branch_ahead_behind(graph: CommitGraph, refs: DataFrame) -> DataFrame:
-    """For every branch other than main: commits it has that main lacks (ahead) and the reverse (behind)."""
+    """For every branch other than main: commits it has that main lacks (ahead) and the reverse (behind).
+
+    Main gets index 0 and the other branches 1..n per repository (by head
+    time, then name). One walk gives every commit the set of indices that
+    reach it, as intervals. A commit outside main's history adds one to
+    ahead of each branch in its intervals; one inside adds one to behind of
+    each branch outside them. Both are range increments, summed by a running
+    total over each repository's branch indices, so no (branch, commit) pair
+    is ever formed.
+    """
+    from pyspark.sql import Window
+
+    from tidemark.operators.refs import commit_times
+
     mains = _main_heads(refs)
-    branches = _branch_heads(refs).join(mains, "repo_name").where(F.col("ref_name") != F.col("main_name"))
-    pairs = branches.select(
-        F.struct("repo_name", "ref_name").alias("tag"),
+    heads = _branch_heads(refs).join(mains, "repo_name")
+    others = heads.where(F.col("ref_name") != F.col("main_name"))
+    timed = others.join(commit_times(graph.nodes.select("repo_name", "commit_hash", "author_ts"), others), ["repo_name", "commit_hash"], "left")
+    from tidemark.operators.ranking import ordered_rank
+
+    indexed = materialize(
+        ordered_rank(timed, ["repo_name"], [F.col("author_ts").isNull(), "author_ts", "ref_name"], "idx"), "branch-index"
+    )
+    counts = indexed.groupBy("repo_name").agg(F.max("idx").alias("n"))
+    seeds = _seed_runs(graph, indexed.select("repo_name", "commit_hash", "idx")).unionByName(
+        _seed_runs(graph, mains.select("repo_name", F.col("main_commit").alias("commit_hash"), F.lit(0).alias("idx")))
+    )
+    reached = graph.propagate_to_ancestors(seeds, "runs").join(graph.nodes.select("id", "repo_name"), "id").join(counts, "repo_name")
+    # Intervals are sorted, so main (index 0) reaches a commit exactly when the first interval starts at 0.
+    in_main = F.element_at("label", 1)["lo"] == 0
+    # Ahead: +1 over each interval of a commit outside main's history.
+    ahead = reached.where(~in_main).select("repo_name", F.explode("label").alias("r")).select(
+        "repo_name", F.lit("ahead").alias("kind"), F.col("r.lo").alias("lo"), F.col("r.hi").alias("hi")
+    )
+    # Behind: +1 over the gaps (within 1..n) between the intervals of a commit inside main's history.
+    gaps = reached.where(in_main).select(
         "repo_name",
-        F.col("commit_hash").alias("a_commit"),
-        F.col("main_commit").alias("b_commit"),
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.size("label")),
+                lambda k: F.struct(
+                    (F.element_at("label", k)["hi"] + 1).alias("lo"),
+                    F.when(k == F.size("label"), F.col("n")).otherwise(F.element_at("label", k + 1)["lo"] - 1).alias("hi"),
+                ),
+            )
+        ).alias("g"),
+    ).select("repo_name", F.lit("behind").alias("kind"), F.col("g.lo").alias("lo"), F.col("g.hi").alias("hi"))
+    ranges = ahead.unionByName(gaps).where(F.col("lo") <= F.col("hi"))
+    # Range increments as +1/-1 steps; every branch index is a zero step, so the
+    # running sum over indices gives each branch its count without any pairing.
+    kinds = F.explode(F.array(F.lit("ahead"), F.lit("behind"))).alias("kind")
+    steps = (
+        ranges.select("repo_name", "kind", F.col("lo").alias("idx"), F.lit(1).alias("d"))
+        .unionByName(ranges.select("repo_name", "kind", (F.col("hi") + 1).alias("idx"), F.lit(-1).alias("d")))
+        .unionByName(indexed.select("repo_name", kinds, "idx", F.lit(0).alias("d")))
+        .groupBy("repo_name", "kind", "idx")
+        .agg(F.sum("d").alias("d"))
     )
-    counts = _difference_counts(graph, pairs)
-    return counts.select(
-        F.col("tag.repo_name").alias("repo_name"),
-        F.col("tag.ref_name").alias("branch_name"),
-        F.col("only_a").alias("ahead"),
-        F.col("only_b").alias("behind"),
+    running = Window.partitionBy("repo_name", "kind").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    totals = steps.withColumn("v", F.sum("d").over(running))
+    wide = (
+        indexed.select("repo_name", "ref_name", "idx")
+        .join(totals, ["repo_name", "idx"])
+        .groupBy("repo_name", "ref_name")
+        .pivot("kind", ["ahead", "behind"])
+        .agg(F.first("v"))
+    )
+    return wide.select(
+        "repo_name",
+        F.col("ref_name").alias("branch_name"),
+        F.coalesce("ahead", F.lit(0)).cast("bigint").alias("ahead"),
+        F.coalesce("behind", F.lit(0)).cast("bigint").alias("behind"),
     )
 
 
 def release_changelog(graph: CommitGraph, roots: DataFrame) -> DataFrame:
-    """For each release, commits it contains that the release just before it (in root order) does not."""
-    releases = roots.where("is_release").select("repo_name", "root_name", "commit_hash", "root_rank")
-    previous = releases.select(
-        "repo_name",
-        (F.col("root_rank") + 1).alias("root_rank"),
-        F.col("root_name").alias("previous_release"),
-        F.col("commit_hash").alias("previous_commit"),
-    )
-    # Releases rank 1..n before every branch, so the previous release has rank - 1.
-    linked = releases.join(previous, ["repo_name", "root_rank"], "left")
-    pairs = linked.select(
-        F.struct("repo_name", "root_name").alias("tag"),
-        "repo_name",
-        F.col("commit_hash").alias("a_commit"),
-        F.col("previous_commit").alias("b_commit"),
+    """For each release, commits it contains that the release just before it (in root order) does not.
+
+    Releases are numbered 1..n per repository in root order, and one walk
+    gives every commit the set of release numbers that reach it, as
+    intervals. A commit is new in release i exactly when an interval starts
+    at i, so counting interval starts per number answers every release at
+    once, with no walk per pair of releases.
+    """
+    releases = roots.where("is_release").select("repo_name", "root_name", "commit_hash", F.col("root_rank").alias("idx"))
+    seeds = _seed_runs(graph, releases.select("repo_name", "commit_hash", "idx"))
+    starts = (
+        _index_runs(graph.propagate_to_ancestors(seeds, "runs"))
+        .join(graph.nodes.select("id", "repo_name"), "id")
+        .groupBy("repo_name", F.col("lo").alias("idx"))
+        .agg(F.count(F.lit(1)).alias("commit_count"))
+    )
+    previous = releases.select("repo_name", (F.col("idx") + 1).alias("idx"), F.col("root_name").alias("previous_release"))
+    return (
+        releases.join(previous, ["repo_name", "idx"], "left")
+        .join(starts, ["repo_name", "idx"], "left")
+        .select(
+            "repo_name",
+            F.col("root_name").alias("release_name"),
+            "previous_release",
+            F.coalesce("commit_count", F.lit(0)).cast("bigint").alias("commit_count"),
+        )
     )
-    counts = _difference_counts(graph, pairs)
-    return linked.select(
-        F.struct("repo_name", "root_name").alias("tag"),
-        "repo_name",
-        F.col("root_name").alias("release_name"),
-        "previous_release",
-    ).join(counts, "tag").select("repo_name", "release_name", "previous_release", F.col("only_a").alias("commit_count"))
 
 
 def first_parent_mainline(graph: CommitGraph, refs: DataFrame) -> DataFrame:

@@ -38,10 +38,31 @@ MAX_ROUNDS = 100_000
 # jump table instead, so the tables and the state are never shuffled whole.
 SINGLE_PLAN_COMMITS = 5_000_000
 
+def merge_runs(runs) -> F.Column:
+    """Normalise an array of (lo, hi) index intervals: sorted, overlapping or adjacent ones joined."""
+    empty = F.array().cast("array<struct<lo:bigint,hi:bigint>>")
+
+    def step(acc, x):
+        last = F.element_at(acc, -1)
+        joined = F.concat(
+            F.slice(acc, 1, F.size(acc) - 1),
+            F.array(F.struct(last["lo"].alias("lo"), F.greatest(last["hi"], x["hi"]).alias("hi"))),
+        )
+        return F.when((F.size(acc) > 0) & (x["lo"] <= last["hi"] + 1), joined).otherwise(F.concat(acc, F.array(x)))
+
+    return F.aggregate(F.array_sort(runs), empty, step)
+
+
+def _runs_union(col) -> F.Column:
+    return merge_runs(F.flatten(F.collect_list(col)))
+
+
 _AGGREGATES = {
     "min": (F.min, lambda new, old: new < old),
     "max": (F.max, lambda new, old: new > old),
     "bit_or": (F.bit_or, lambda new, old: (new.bitwiseOR(old)) != old),
+    # Sets of small integers held as sorted interval lists, combined by union.
+    "runs": (_runs_union, lambda new, old: merge_runs(F.concat(new, old)) != old),
 }
 
 
@@ -84,7 +105,7 @@ class CommitGraph:
 
         ``seeds`` holds ``*tags, id, label``. The result holds, for each tag and
         each commit that is a seed or an ancestor of a seed of that tag, the
-        ``aggregate`` ('min', 'max' or 'bit_or') of the labels of all such seeds.
+        ``aggregate`` ('min', 'max', 'bit_or' or 'runs') of the labels of all such seeds.
         With ``cross=False`` only first-parent edges are followed.
 
         The state is kept as the list of written improvement pieces (the first
