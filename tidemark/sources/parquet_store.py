@@ -52,15 +52,14 @@ def _mark(spark: SparkSession, path: str, text: str) -> None:
 def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write one stored table split by repository, replacing only the repositories present in ``df``.
 
-    ``repos`` holds nothing but the name, so it is kept as one unsplit table:
-    the names written are merged into the stored ones.
+    ``repos`` holds nothing but the name, so it is kept as one unsplit table
+    to which names not yet stored are appended.
     """
     cols = [f.name for f in STORED_SCHEMAS[name].fields]
     if cols == ["repo_name"]:
         spark = df.sparkSession
-        merged = read_table(spark, path, name).unionByName(df.select(*cols)).distinct()
-        staged = materialize(merged, "repos-merge")
-        staged.write.mode("overwrite").parquet(path)
+        fresh = df.select(*cols).distinct().join(read_table(spark, path, name), "repo_name", "left_anti")
+        materialize(fresh, "repos-new").write.mode("append").parquet(path)
         return
     (
         df.select(*cols)
