@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import BRANCH_PREFIX, is_branch, is_release, ref_commit, round_to_minute
 from tidemark.operators.graph import CommitGraph
+from tidemark.operators.ranking import ordered_rank
+from tidemark.operators.refs import commit_times
 from tidemark.session import materialize
 
 COMMIT_COLUMNS = ["repo_name", "commit_hash", "commit_timestamp", "release_timestamp", "root_name"]
@@ -138,16 +140,10 @@ def branch_ahead_behind(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     total over each repository's branch indices, so no (branch, commit) pair
     is ever formed.
     """
-    from pyspark.sql import Window
-
-    from tidemark.operators.refs import commit_times
-
     mains = _main_heads(refs)
     heads = _branch_heads(refs).join(mains, "repo_name")
     others = heads.where(F.col("ref_name") != F.col("main_name"))
     timed = others.join(commit_times(graph.nodes.select("repo_name", "commit_hash", "author_ts"), others), ["repo_name", "commit_hash"], "left")
-    from tidemark.operators.ranking import ordered_rank
-
     indexed = materialize(
         ordered_rank(timed, ["repo_name"], [F.col("author_ts").isNull(), "author_ts", "ref_name"], "idx"), "branch-index"
     )
