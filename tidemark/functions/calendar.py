@@ -12,8 +12,8 @@ def month_spine(spark: SparkSession, as_of: dt.date | str) -> DataFrame:
     """Month starts from twelve months before ``as_of``'s month up to the first month start on or after ``as_of``.
 
     That is 13 rows when ``as_of`` is the first of a month and 14 otherwise,
-    matching the recursive calendar of the original report, which keeps adding
-    a month while the previous one lies before the report date. The result is
+    because the calendar keeps adding a month while the previous one lies
+    before the report date. The result is
     at most 14 rows whatever the data size, so joining it by broadcast is safe.
     Columns: month_start date, month_label string ("November 2025").
     """
