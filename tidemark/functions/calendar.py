@@ -13,8 +13,8 @@ def month_spine(spark: SparkSession, as_of: dt.date | str) -> DataFrame:
 
     That is 13 rows when ``as_of`` is the first of a month and 14 otherwise,
     because the calendar keeps adding a month while the previous one lies
-    before the report date. The result is
-    at most 14 rows whatever the data size, so joining it by broadcast is safe.
+    before the report date. The result is at most 14 rows whatever the data
+    size, so joining it by broadcast is safe.
     Columns: month_start date, month_label string ("November 2025").
     """
     as_of_date = F.to_date(F.lit(str(as_of)))

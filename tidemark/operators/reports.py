@@ -80,8 +80,8 @@ def unreleased_commit_count(repos: DataFrame, commits: DataFrame) -> DataFrame:
 def branch_status_counts(snapshots: DataFrame, branches: DataFrame, commits: DataFrame) -> DataFrame:
     """Per snapshot: distinct branch rows whose head commit is released (active) or stored but unreleased (inactive).
 
-    'Active' means the head is already in a
-    release, the KPI's long-standing definition. Heads without a stored commit count as neither. The join uses
+    'Active' means the head is already in a release, the KPI's long-standing
+    definition. Heads without a stored commit count as neither. The join uses
     the repository as well as the hash, so a fork's identical hash never matches.
     """
     heads = branches.select("repo_name", "snapshot_id", "branch_name", "commit_hash").distinct()
