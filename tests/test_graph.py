@@ -115,3 +115,44 @@ def test_large_graph_sweeps_match(spark, monkeypatch):
     graph = build_graph(collapse_commits(log))
     got = {(r.repo_name, r.commit_hash): r.root_name for r in attr.commit_attribution(graph, root_priority(ref_df, log)).collect()}
     assert got == sequential_walk(commits, refs)
+
+
+def _ancestors(commits, repo, start):
+    parents = {h: ps for r, h, _, ps in commits if r == repo}
+    seen, stack = set(), [start]
+    while stack:
+        h = stack.pop()
+        if h in parents and h not in seen:
+            seen.add(h)
+            stack.extend(parents[h])
+    return seen
+
+
+def test_set_differences_match_brute_force(spark):
+    commits, refs = random_history(5, repos=3, size=50)
+    refs = refs + [(f"r{i}", "refs/heads/main", "c49", None) for i in range(3)]
+    log = spark.createDataFrame(commits, COMMIT_LOG)
+    ref_df = spark.createDataFrame(refs, REFS)
+    graph = build_graph(collapse_commits(log))
+
+    got = {(r.repo_name, r.branch_name): (r.ahead, r.behind) for r in attr.branch_ahead_behind(graph, ref_df).collect()}
+    want = {}
+    for repo, name, obj, _ in refs:
+        if name.startswith("refs/heads/") and name != "refs/heads/main":
+            a, m = _ancestors(commits, repo, obj), _ancestors(commits, repo, "c49")
+            want[(repo, name)] = (len(a - m), len(m - a))
+    assert got == want
+
+    roots = root_priority(ref_df, log)
+    releases = sorted((r.repo_name, r.root_rank, r.root_name, r.commit_hash) for r in roots.collect() if r.is_release)
+    want = {}
+    for i, (repo, rank, name, commit) in enumerate(releases):
+        prev = releases[i - 1] if i and releases[i - 1][0] == repo else None
+        before = _ancestors(commits, repo, prev[3]) if prev else set()
+        want[(repo, name)] = (prev[2] if prev else None, len(_ancestors(commits, repo, commit) - before))
+    got = {(r.repo_name, r.release_name): (r.previous_release, r.commit_count) for r in attr.release_changelog(graph, roots).collect()}
+    assert got == want
+
+    reach = {(r.repo_name, r.commit_hash) for r in attr.reachable_commits(graph, ref_df).collect()}
+    heads = [(repo, obj) for repo, name, obj, _ in refs if name.startswith("refs/heads/")]
+    assert reach == {(repo, h) for repo, obj in heads for h in _ancestors(commits, repo, obj)}
