@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,28 @@ class Capacities:
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
 
 
+class WordIds:
+    """Token ids of texts, with each word encoded once and remembered.
+
+    For tokenizers that drop white space and never join words across it.
+    """
+
+    def __init__(self, tokenizer_file: str, most_words: int = 500_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.most_words = Tokenizer.from_file(tokenizer_file), most_words
+        self.known: dict[str, list[int]] = {}
+
+    def encode(self, text: str) -> Iterator[int]:
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > self.most_words:
+            self.known.clear()
+        new = list({w for w in words if w not in self.known})
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = encoded.ids
+        return chain.from_iterable(map(self.known.__getitem__, words))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int = 4096) -> DataFrame:
     """One row per piece of each document: its place, length and checksum of its token ids.
 
@@ -50,14 +73,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int = 4096)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        word_ids = WordIds(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                encoded = tokenizer.encode(text or "", add_special_tokens=False)
-                ids = np.array([*encoded.ids, END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*word_ids.encode(text or ""), END_OF_DOCUMENT], dtype="<u4")
                 for piece, start in enumerate(range(0, len(ids), piece_tokens)):
                     part = ids[start : start + piece_tokens]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
