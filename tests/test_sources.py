@@ -29,3 +29,11 @@ def test_formats_round_trip(spark):
     assert _rows(scan_commits(spark, os.path.join(base, "p"))) == expected
     assert _rows(scan_commits(spark, os.path.join(base, "j"), "json")) == expected
     assert _rows(scan_commits(spark, os.path.join(base, "c"), "csv")) == expected
+
+
+def test_csv_times_before_1970(spark):
+    path = tempfile.mkdtemp(prefix="tidemark-csv-")
+    with open(os.path.join(path, "log.csv"), "w") as out:
+        out.write("repo_name,commit_hash,author_ts,parents\nr,a,-86399,\nr,b,0,a\n")
+    found = {r.commit_hash: str(r.author_ts) for r in scan_commits(spark, path, "csv").collect()}
+    assert found == {"a": "1969-12-31 00:00:01", "b": "1970-01-01 00:00:00"}

@@ -39,7 +39,7 @@ def scan_commits(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         from_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
             F.floor(seconds / 86400).cast("int"), F.lit(0), F.lit(0), F.pmod(seconds, F.lit(86400))
         )
-        ts = F.when(raw.author_ts.rlike("^[0-9]+$"), from_epoch).otherwise(raw.author_ts.cast("timestamp_ntz"))
+        ts = F.when(raw.author_ts.rlike("^-?[0-9]+$"), from_epoch).otherwise(raw.author_ts.cast("timestamp_ntz"))
         parents = F.filter(F.split(F.coalesce(raw.parents, F.lit("")), " "), lambda p: p != "")
         return raw.select("repo_name", "commit_hash", ts.alias("author_ts"), parents.alias("parents"))
     raise ValueError(f"unsupported commit history format: {fmt}")
