@@ -72,4 +72,5 @@ def test_word_wise_ids_equal_whole_text_ids(text):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    assert list(WordIds(path).encode(text)) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    ids = np.frombuffer(WordIds(path).encode(text), dtype="<u4")
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids

@@ -14,7 +14,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 1
+ID_BYTES = 4
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 
@@ -52,16 +52,22 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(tokenizer_file), most_words
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
         if len(self.known) > self.most_words:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = encoded.ids
-        return chain.from_iterable(map(self.known.__getitem__, words))
+        new = list(set(words).difference(self.known))
+        encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4").tobytes()
+        ends = ID_BYTES * np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
+        start = 0
+        for word, end in zip(new, ends.tolist()):
+            self.known[word] = ids[start:end]
+            start = end
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int = 4096) -> DataFrame:
@@ -77,10 +83,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int = 4096)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*word_ids.encode(text or ""), END_OF_DOCUMENT], dtype="<u4")
-                for piece, start in enumerate(range(0, len(ids), piece_tokens)):
-                    part = ids[start : start + piece_tokens]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+                ids = word_ids.encode(text or "") + END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
+                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, piece_tokens)):
+                    part = ids[ID_BYTES * start : ID_BYTES * (start + piece_tokens)]
+                    rows.append((doc_id, piece, start, len(part) // ID_BYTES, zlib.crc32(part)))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
 
