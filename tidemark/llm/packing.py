@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,7 +49,7 @@ class WordIds:
     For tokenizers that drop white space and never join words across it.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(tokenizer_file), most_words
@@ -70,6 +71,12 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_word_ids(tokenizer_file: str) -> WordIds:
+    """One memory of words per Python worker, used by all tasks that it runs."""
+    return WordIds(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int = 4096) -> DataFrame:
     """One row per piece of each document: its place, length and checksum of its token ids.
 
@@ -79,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, piece_tokens: int = 4096)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        word_ids = WordIds(tokenizer_file)
+        word_ids = shared_word_ids(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
