@@ -1,4 +1,4 @@
-"""Stored-table steps, the staged publish and its restart (inputs made up for the tests)."""
+"""Stored-table steps, publishing and its restart (inputs made up for the tests)."""
 
 import datetime as dt
 import os
@@ -53,7 +53,7 @@ def _counts(spark, target):
     return {name: df.count() for name, df in ps.read_tables(spark, target).items()}
 
 
-@pytest.mark.parametrize("stop", ["staging:branches", "repos", "commits", "snapshots"])
+@pytest.mark.parametrize("stop", ["repos", "commits", "snapshots"])
 def test_restart_after_stop_equals_one_run(spark, stop):
     commit_log, refs = golden_frames(spark)
     result = export_run(commit_log, refs, "2024-03-15 00:00:00")
@@ -62,8 +62,9 @@ def test_restart_after_stop_equals_one_run(spark, stop):
     target = tempfile.mkdtemp(prefix="tidemark-stopped-")
     with pytest.raises(ps.StoppedRun):
         ps.publish_export(dict(result.state), result.failed, target, stop_after=stop)
-    if ps.finish_unfinished(spark, target) == []:
-        ps.publish_export(dict(result.state), result.failed, target)
+    assert len(ps.unfinished_runs(spark, target)) == 1
+    assert not any(_counts(spark, target).values())
+    ps.publish_export(dict(result.state), result.failed, target)
     assert _counts(spark, target) == _counts(spark, clean)
     for name in ["snapshots", "branches", "commits"]:
         a = ps.read_tables(spark, target)[name]
@@ -80,3 +81,53 @@ def test_parquet_round_trip_keeps_names_and_times(spark):
     back = ps.read_tables(spark, target)
     for name, df in state.items():
         assert df.exceptAll(back[name]).isEmpty() and back[name].exceptAll(df).isEmpty(), name
+
+
+def _snapshots(spark, *rows):
+    """State of the snapshots and repos tables with these (repository, snapshot id) pairs."""
+    snapshots = spark.createDataFrame([(repo, number, T) for repo, number in rows], SNAPSHOTS)
+    return {"repos": snapshots.select("repo_name").distinct(), "snapshots": snapshots}
+
+
+def _stored(spark, target, name="snapshots"):
+    return sorted(tuple(r)[:2] for r in ps.read_tables(spark, target)[name].collect())
+
+
+def test_late_export_does_not_replace_a_newer_one(spark):
+    target = tempfile.mkdtemp(prefix="tidemark-order-")
+    failed = spark.createDataFrame([], "repo_name string, reason string")
+    late = ps.begin_run(spark, target)
+    ps.publish_export(_snapshots(spark, ("a", 2)), failed, target)
+    ps.publish_export(_snapshots(spark, ("a", 1)), failed, target, run=late)
+    assert _stored(spark, target) == [("a", 2)]
+
+
+def test_repository_that_left_disappears(spark):
+    target = tempfile.mkdtemp(prefix="tidemark-left-")
+    failed = spark.createDataFrame([], "repo_name string, reason string")
+    ps.publish_export(_snapshots(spark, ("a", 1), ("b", 2)), failed, target)
+    ps.publish_export(_snapshots(spark, ("b", 3)), failed, target)
+    assert _stored(spark, target) == [("b", 3)]
+    assert _stored(spark, target, "repos") == [("b",)]
+
+
+def test_write_tables_replaces_only_the_repositories_written(spark):
+    target = tempfile.mkdtemp(prefix="tidemark-some-")
+    ps.write_tables(_snapshots(spark, ("a", 1), ("b", 2)), target)
+    ps.write_tables({"snapshots": _snapshots(spark, ("b", 3))["snapshots"]}, target)
+    assert _stored(spark, target) == [("a", 1), ("b", 3)]
+    assert _stored(spark, target, "repos") == [("a",), ("b",)]
+
+
+def test_large_repository_is_written_by_several_tasks(spark):
+    target = tempfile.mkdtemp(prefix="tidemark-hot-")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 100_000, 1, 8).selectExpr("'hot' repo_name", "id snapshot_id", "timestamp_ntz'2024-01-01' snapshot_timestamp")
+        ps.write_tables({"snapshots": rows}, target)
+    finally:
+        spark.conf.set(size, before)
+    stored = ps.read_tables(spark, target)["snapshots"]
+    assert stored.count() == 100_000 and len(stored.inputFiles()) > 1

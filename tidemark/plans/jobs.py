@@ -183,22 +183,21 @@ def _stored_counts(spark, target, failed) -> DataFrame:
 
 
 def restart_export_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop an export while staging and again while publishing, restart, and count the stored tables.
+    """Stop an export twice partway, run it again, and count the stored tables.
 
-    The first attempt stops before its staging is complete, so it stays
-    hidden; the second stops after publishing part of the tables; the
-    restart finishes the staged run, which leaves the tables exactly as one
-    uninterrupted run would.
+    The stopped runs never complete, so readers do not see their rows; the
+    tables end exactly as after one uninterrupted run.
     """
     h = History.open(spark, folder)
     result = h.fresh_export
     target = scratch_folder(spark, "export-restart")
-    for stop in ("staging:releases", "commits"):
+    for stop in ("releases", "commits"):
         try:
             ps.publish_export(dict(result.state), result.failed, target, stop_after=stop)
         except ps.StoppedRun:
             pass
-    ps.finish_unfinished(spark, target)
+    if ps.unfinished_runs(spark, target):
+        ps.publish_export(dict(result.state), result.failed, target)
     return _stored_counts(spark, target, result.failed)
 
 
@@ -273,15 +272,27 @@ def unreleased_commit_count(spark: SparkSession, folder: str) -> DataFrame:
     return rp.unreleased_commit_count(st["repos"], st["commits"])
 
 
+def _store(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write the next version of a stored table and read it back."""
+    target = scratch_folder(spark, f"stored-{name}")
+    ps.write_tables({name: rows}, target)
+    return ps.read_tables(spark, target)[name]
+
+
 def upsert_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the known repository names together with the registered ones."""
     h = History.open(spark, folder)
     prior = h.table("stored_snapshots").select("repo_name").unionByName(h.table("stored_releases").select("repo_name")).distinct()
-    return tb.upsert_repos(prior, h.table("repo_registry"))
+    return _store(spark, "repos", tb.upsert_repos(prior, h.table("repo_registry")))
 
 
 def create_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Append one snapshot per listed repository to the stored ones, and return the new rows as stored."""
     h = History.open(spark, folder)
-    return tb.create_snapshots(h.table("stored_snapshots"), h.refs.select("repo_name"), LISTING_TAKEN_AT)
+    earlier = h.table("stored_snapshots")
+    new = materialize(tb.create_snapshots(earlier, h.refs.select("repo_name"), LISTING_TAKEN_AT), "new-snapshots")
+    stored = _store(spark, "snapshots", earlier.unionByName(new))
+    return stored.join(new.select("snapshot_id"), "snapshot_id", "left_semi").select(*new.columns)
 
 
 def branch_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,8 +302,9 @@ def branch_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_branches(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the earlier branch rows and those of the new snapshots."""
     h = History.open(spark, folder)
-    return tb.append_branches(h.table("stored_branches"), branch_rows(spark, folder))
+    return _store(spark, "branches", tb.append_branches(h.table("stored_branches"), branch_rows(spark, folder)))
 
 
 def release_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,8 +313,9 @@ def release_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the listed releases over the earlier ones; releases whose tag is gone stay."""
     h = History.open(spark, folder)
-    return tb.upsert_releases(h.table("stored_releases"), tb.release_rows(h.refs, h.commit_log))
+    return _store(spark, "releases", tb.upsert_releases(h.table("stored_releases"), tb.release_rows(h.refs, h.commit_log)))
 
 
 def insert_releases(spark: SparkSession, folder: str) -> DataFrame:

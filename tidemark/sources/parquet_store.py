@@ -1,31 +1,29 @@
-"""The six stored tables as Parquet folders split by repository.
+"""The six stored tables as Parquet files, one folder per write.
 
-Layout: ``<target>/<table>/repo_name=<name>/part-*.parquet``. Writes use
-dynamic partition overwrite, so writing a table replaces exactly the
-repositories present in the new rows and leaves the others in place.
+Layout: ``<target>/runs/<run>/<table>/repo_name=<name>/part-*.parquet``.
 
-An export publishes through a staging area so that a run stopped at any
-point can be finished or redone without leaving doubled or stray rows:
+Every write is a run with its own folder. It holds the complete tables and,
+once all of them are written, a ``_COMPLETE`` marker. Readers take the latest
+complete run and nothing else, so they never see half a write, and rows that
+left a table are gone. Runs are ordered by when they began: one that finishes
+late never replaces one that began after it. A run that stopped stays hidden;
+to restart it, publish again.
 
-1. the complete next state is written to ``<target>/_staging/<run>/``,
-   then a ``_READY`` marker;
-2. each table is published (snapshots last), then a ``_DONE`` marker.
-
-A run that stopped before ``_READY`` never touched the live tables; one that
-stopped after it is finished by publishing its staged tables again, which is
-idempotent because publishing overwrites whole repository partitions.
+Earlier runs are kept for readers that still use them.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import materialize
 from tidemark.sources.schemas import STORED_SCHEMAS, WRITE_ORDER
 
+COMPLETE = "_COMPLETE"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -38,114 +36,101 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+def _runs(spark: SparkSession, target: str) -> list[str]:
+    """Folders of all runs, earliest first."""
+    base = os.path.join(target, "runs")
+    fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(p))
-
-
-def _mark(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "marker string").coalesce(1).write.mode("overwrite").json(path)
+    return [os.path.join(base, name) for name in sorted(status.getPath().getName() for status in fs.listStatus(p))]
 
 
-def write_table(df: DataFrame, path: str, name: str) -> None:
-    """Write one stored table split by repository, replacing only the repositories present in ``df``.
+def _is_complete(spark: SparkSession, run: str) -> bool:
+    return path_exists(spark, os.path.join(run, COMPLETE))
 
-    ``repos`` holds nothing but the name, so it is kept as one unsplit table
-    to which names not yet stored are appended.
-    """
-    cols = [f.name for f in STORED_SCHEMAS[name].fields]
-    if cols == ["repo_name"]:
-        spark = df.sparkSession
-        fresh = df.select(*cols).distinct().join(read_table(spark, path, name), "repo_name", "left_anti")
-        materialize(fresh, "repos-new").write.mode("append").parquet(path)
-        return
-    (
-        df.select(*cols)
-        .repartition("repo_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("repo_name")
-        .parquet(path)
-    )
-
-
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a stored table back with its fixed schema (repository names are not type-inferred)."""
-    schema = STORED_SCHEMAS[name]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    if [f.name for f in schema.fields] == ["repo_name"]:
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
 
+def unfinished_runs(spark: SparkSession, target: str) -> list[str]:
+    """Runs that have not completed; readers do not see them."""
+    return [run for run in _runs(spark, target) if not _is_complete(spark, run)]
 
-def write_tables(state: dict[str, DataFrame], target: str) -> None:
-    """Write the six tables under ``target``, snapshots last."""
-    for name in WRITE_ORDER:
-        if name in state:
-            write_table(state[name], os.path.join(target, name), name)
 
+def begin_run(spark: SparkSession, target: str) -> str:
+    """Take the next place in the order of runs and return the run's folder.
 
-def read_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, os.path.join(target, name), name) for name in STORED_SCHEMAS}
+    Begin before reading the inputs of an export: a later export then wins
+    even if it finishes first.
+    """
+    runs = _runs(spark, target)
+    number = int(os.path.basename(runs[-1]).split("-")[0]) + 1 if runs else 1
+    run = os.path.join(target, "runs", f"{number:012d}-{uuid.uuid4().hex}")
+    fs, p = _fs(spark, run)
+    fs.mkdirs(p)
+    return run
 
 
 class StoppedRun(RuntimeError):
-    """Raised by a recovery drill that stops an export after a given step."""
+    """Raised by a recovery drill that stops an export after a given table."""
 
 
-def publish_export(state: dict[str, DataFrame], failed: DataFrame, target: str, stop_after: str | None = None) -> str:
-    """Stage the complete next state, then publish it table by table with snapshots last.
+def publish_export(
+    state: dict[str, DataFrame], failed: DataFrame, target: str, run: str | None = None, stop_after: str | None = None
+) -> str:
+    """Write the complete next state as one run, snapshots last, and make it visible.
 
-    ``stop_after`` names a step ('staging' or a table name) after which the
-    run stops with ``StoppedRun``; it exists to rehearse recovery.
-    Returns the run id.
+    ``run`` comes from ``begin_run``; by default the run begins now.
+    ``stop_after`` names a table after which the run stops with
+    ``StoppedRun``; it exists to rehearse recovery. Returns the run's folder.
     """
     spark = failed.sparkSession
-    run = uuid.uuid4().hex
-    stage = os.path.join(target, "_staging", run)
-    for name in WRITE_ORDER:
-        state[name].select(*[f.name for f in STORED_SCHEMAS[name].fields]).write.parquet(os.path.join(stage, name))
-        if stop_after == f"staging:{name}":
-            raise StoppedRun(f"stopped while staging after {name}")
-    failed.write.parquet(os.path.join(stage, "failed_repos"))
-    _mark(spark, os.path.join(stage, "_READY"), run)
-    if stop_after == "staging":
-        raise StoppedRun("stopped after staging")
-    _publish(spark, stage, target, stop_after)
-    return run
+    run = run or begin_run(spark, target)
+    failed.write.parquet(os.path.join(run, "failed_repos"))
+    return _write_run(spark, state, run, stop_after)
 
 
-def _publish(spark: SparkSession, stage: str, target: str, stop_after: str | None = None) -> None:
+def _write_run(spark: SparkSession, state: dict[str, DataFrame], run: str, stop_after: str | None = None) -> str:
     for name in WRITE_ORDER:
-        staged = spark.read.schema(STORED_SCHEMAS[name]).parquet(os.path.join(stage, name))
-        write_table(staged, os.path.join(target, name), name)
+        if name in state:
+            _write_table(state[name], os.path.join(run, name), name)
         if stop_after == name:
-            raise StoppedRun(f"stopped after publishing {name}")
-    _mark(spark, os.path.join(stage, "_DONE"), os.path.basename(stage))
+            raise StoppedRun(f"stopped after writing {name}")
+    fs, marker = _fs(spark, os.path.join(run, COMPLETE))
+    fs.create(marker, False).close()
+    return run
 
 
-def unfinished_runs(spark: SparkSession, target: str) -> list[tuple[str, bool]]:
-    """(run id, ready) of every staged run without a ``_DONE`` marker."""
-    base = os.path.join(target, "_staging")
-    out = []
-    for run in list_dir(spark, base):
-        stage = os.path.join(base, run)
-        if not path_exists(spark, os.path.join(stage, "_DONE")):
-            out.append((run, path_exists(spark, os.path.join(stage, "_READY"))))
-    return out
+def _write_table(df: DataFrame, path: str, name: str) -> None:
+    """Write one table split by repository; a large repository is written by several tasks."""
+    columns = STORED_SCHEMAS[name].fieldNames()
+    rows = df.select(*columns)
+    if columns == ["repo_name"]:
+        rows.write.parquet(path)
+    else:
+        rows.hint("rebalance", "repo_name").write.partitionBy("repo_name").parquet(path)
 
 
-def finish_unfinished(spark: SparkSession, target: str) -> list[str]:
-    """Publish every staged run that was ready but not done; runs that were not ready are left hidden.
+def write_tables(state: dict[str, DataFrame], target: str) -> None:
+    """Store the given tables; stored rows of repositories that are not in them stay.
 
-    Returns the ids of the runs that were finished.
+    Tables that are not given keep all their rows.
     """
-    finished = []
-    for run, ready in unfinished_runs(spark, target):
-        if ready:
-            _publish(spark, os.path.join(target, "_staging", run), target)
-            finished.append(run)
-    return finished
+    spark = next(iter(state.values())).sparkSession
+    run = begin_run(spark, target)
+    if any(_is_complete(spark, earlier) for earlier in _runs(spark, target)):
+        written = reduce(DataFrame.union, [df.select("repo_name") for df in state.values()]).distinct()
+        stored = read_tables(spark, target)
+        kept = {name: stored[name].join(written, "repo_name", "left_anti") for name in state}
+        state = stored | {name: df.select(*kept[name].columns).union(kept[name].select(*kept[name].columns)) for name, df in state.items()}
+    _write_run(spark, state, run)
+
+
+def read_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The tables of the latest complete run, with their fixed schemas; empty where nothing is stored."""
+    complete = [run for run in _runs(spark, target) if _is_complete(spark, run)]
+    tables = {}
+    for name, schema in STORED_SCHEMAS.items():
+        path = os.path.join(complete[-1], name) if complete else None
+        if path and path_exists(spark, path):
+            tables[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        else:
+            tables[name] = spark.createDataFrame([], schema)
+    return tables
