@@ -1,4 +1,4 @@
-"""Shared inputs of the jobs over one data folder, each computed once per session.
+"""Shared inputs of the jobs over one data folder, each computed once while its files stay the same.
 
 Most reports read the commit attribution, which walks the whole graph, so a
 process that runs several jobs over the same folder builds the graph and the
@@ -7,7 +7,6 @@ attribution once and reuses the stored results.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +18,17 @@ from tidemark.operators.graph import CommitGraph, build_graph
 from tidemark.operators.refs import root_priority
 from tidemark.plans.export import ExportResult, export_run, stored_prior_state
 from tidemark.session import materialize
-from tidemark.sources.readers import read_table
+from tidemark.sources.parquet_store import file_states
+from tidemark.sources.readers import read_table, table_path
+from tidemark.sources.schemas import INPUT_SCHEMAS
 
 # The ref listing was taken at this moment; exports of it are stamped with it.
 LISTING_TAKEN_AT = "2026-12-01 00:00:00"
 # Report date of the monthly calendars over this listing.
 REPORT_AS_OF = "2026-11-15"
 
-_OPEN: dict[tuple[str, str], "History"] = {}
+# Per application and folder: the state of the input files, and what was computed from them.
+_OPEN: dict[tuple[str, str], tuple[list, "History"]] = {}
 
 
 class History:
@@ -38,10 +40,11 @@ class History:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "History":
-        key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, folder)
-        return _OPEN[key]
+        key = (spark.sparkContext.applicationId, folder)
+        files = [file for name in INPUT_SCHEMAS for file in file_states(spark, table_path(folder, name))]
+        if key not in _OPEN or _OPEN[key][0] != files:
+            _OPEN[key] = files, cls(spark, folder)
+        return _OPEN[key][1]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

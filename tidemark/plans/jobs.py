@@ -286,25 +286,25 @@ def upsert_repos(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "repos", tb.upsert_repos(prior, h.table("repo_registry")))
 
 
-def create_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def create_snapshots(spark: SparkSession, folder: str, taken_at: str = LISTING_TAKEN_AT) -> DataFrame:
     """Append one snapshot per listed repository to the stored ones, and return the new rows as stored."""
     h = History.open(spark, folder)
     earlier = h.table("stored_snapshots")
-    new = materialize(tb.create_snapshots(earlier, h.refs.select("repo_name"), LISTING_TAKEN_AT), "new-snapshots")
+    new = materialize(tb.create_snapshots(earlier, h.refs.select("repo_name"), taken_at), "new-snapshots")
     stored = _store(spark, "snapshots", earlier.unionByName(new))
     return stored.join(new.select("snapshot_id"), "snapshot_id", "left_semi").select(*new.columns)
 
 
-def branch_rows(spark: SparkSession, folder: str) -> DataFrame:
+def branch_rows(spark: SparkSession, folder: str, taken_at: str = LISTING_TAKEN_AT) -> DataFrame:
     h = History.open(spark, folder)
-    new = tb.create_snapshots(h.table("stored_snapshots"), h.refs.select("repo_name"), LISTING_TAKEN_AT)
+    new = tb.create_snapshots(h.table("stored_snapshots"), h.refs.select("repo_name"), taken_at)
     return tb.branch_rows(h.refs, new)
 
 
-def append_branches(spark: SparkSession, folder: str) -> DataFrame:
+def append_branches(spark: SparkSession, folder: str, taken_at: str = LISTING_TAKEN_AT) -> DataFrame:
     """Store the earlier branch rows and those of the new snapshots."""
     h = History.open(spark, folder)
-    return _store(spark, "branches", tb.append_branches(h.table("stored_branches"), branch_rows(spark, folder)))
+    return _store(spark, "branches", tb.append_branches(h.table("stored_branches"), branch_rows(spark, folder, taken_at)))
 
 
 def release_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,9 +420,9 @@ def lead_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return rp.lead_time_by_month(History.open(spark, folder).lead)
 
 
-def monthly_released_commits(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_released_commits(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     h = History.open(spark, folder)
-    return rp.monthly_released_commits(h.fresh_export.state["repos"], h.lead.unionByName(_unleaded(h)), REPORT_AS_OF)
+    return rp.monthly_released_commits(h.fresh_export.state["repos"], h.lead.unionByName(_unleaded(h)), as_of)
 
 
 def _unleaded(h: History) -> DataFrame:
@@ -433,9 +433,9 @@ def _unleaded(h: History) -> DataFrame:
     )
 
 
-def monthly_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_lead_time(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     h = History.open(spark, folder)
-    return rp.monthly_lead_time(h.fresh_export.state["repos"], h.lead, REPORT_AS_OF)
+    return rp.monthly_lead_time(h.fresh_export.state["repos"], h.lead, as_of)
 
 
 def branch_status_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,10 +443,10 @@ def branch_status_detail(spark: SparkSession, folder: str) -> DataFrame:
     return rp.branch_status_detail(h.refs, h.attribution)
 
 
-def branch_staleness(spark: SparkSession, folder: str) -> DataFrame:
+def branch_staleness(spark: SparkSession, folder: str, as_of: str = LISTING_TAKEN_AT[:10]) -> DataFrame:
     h = History.open(spark, folder)
     heads = h.refs.where(F.col("ref_name").startswith("refs/heads/")).select("repo_name", F.col("object_id").alias("commit_hash"))
-    return rp.branch_staleness(h.refs, rf.commit_times(h.commit_log, heads), h.attribution, LISTING_TAKEN_AT[:10])
+    return rp.branch_staleness(h.refs, rf.commit_times(h.commit_log, heads), h.attribution, as_of)
 
 
 def unreleased_work_by_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,8 +469,8 @@ def release_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return rp.release_cadence(History.open(spark, folder).roots)
 
 
-def monthly_release_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.monthly_release_volume(upsert_releases(spark, folder), REPORT_AS_OF)
+def monthly_release_volume(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return rp.monthly_release_volume(upsert_releases(spark, folder), as_of)
 
 
 def release_volume_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,9 +510,9 @@ def approx_distinct_commits(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- learned estimates
 
 
-def release_eta_model(spark: SparkSession, folder: str) -> DataFrame:
+def release_eta_model(spark: SparkSession, folder: str, as_of: str = LISTING_TAKEN_AT[:10]) -> DataFrame:
     h = History.open(spark, folder)
-    return md.release_eta(h.lead, h.attribution, LISTING_TAKEN_AT[:10])
+    return md.release_eta(h.lead, h.attribution, as_of)
 
 
 def branch_release_likelihood(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,10 +550,10 @@ def stream_ref_heads(spark: SparkSession, folder: str) -> DataFrame:
     return pl.ref_heads_view(spark, os.path.join(work, "store"))
 
 
-def ref_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def ref_state_as_of(spark: SparkSession, folder: str, moment: str = "2026-09-01 00:00:00") -> DataFrame:
     from tidemark.streaming import pipelines as pl
 
-    return pl.ref_state_as_of(History.open(spark, folder).table("ref_updates"), "2026-09-01 00:00:00")
+    return pl.ref_state_as_of(History.open(spark, folder).table("ref_updates"), moment)
 
 
 def stream_release_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of change of a file, or of each file in a folder; empty if there is none."""
+    fs, p = _fs(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)
+
+
 def _runs(spark: SparkSession, target: str) -> list[str]:
     """Folders of all runs, earliest first."""
     base = os.path.join(target, "runs")
