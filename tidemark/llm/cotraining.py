@@ -27,19 +27,33 @@ SHAPE = (
     (re.compile(rb"[0-9]+"), b"0"),
 )
 METADATA = ("source", "lang", "n_chars")
+BEGINNING = 6
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Hashed words, the shapes that make up a twentieth of them, and how varied they are."""
+    """Hashed words, the beginnings and shapes that make up a share of them, and how varied they are.
+
+    The endings of a word may each be rare; its first ``BEGINNING`` bytes add
+    up over all of them. A beginning has one feature for each doubling of its
+    share from 1/128 to 1/8.
+    """
     words = (text or "").encode("utf-8", "replace").split()
     counts = Counter(words)
     shapes: Counter = Counter()
+    beginnings: Counter = Counter()
+    tokens = set()
     for word, n in counts.items():
+        plain = word.lower().strip(b".,;:!?*#$%&|\"'()")
+        tokens.add(b"w:" + plain)
+        if len(plain) > BEGINNING:
+            beginnings[plain[:BEGINNING]] += n
         for pattern, sign in SHAPE:
             word = pattern.sub(sign, word)
         shapes[word[-6:]] += n
     variety = int(10 * len(counts) / max(len(words), 1))
-    tokens = {b"w:" + w.lower().strip(b".,;:!?*#$%&|\"'()") for w in counts}
+    for beginning, n in beginnings.items():
+        level = min((128 * n // len(words)).bit_length(), 5)
+        tokens.update(b"b:%s:%d" % (beginning, k) for k in range(1, level + 1))
     tokens |= {b"s:%s:%d" % (s, min(int(np.log2(20 * n / len(words))), 4)) for s, n in shapes.items() if 20 * n >= len(words)}
     tokens |= {b"v:%d:%d" % (variety, len(words).bit_length())}
     return hashed(tokens)
