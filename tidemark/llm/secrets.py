@@ -4,7 +4,8 @@ All positions are code points from 0, ends exclusive. Known shapes (assigned
 passwords and tokens, access keys, long hex strings) are found by pattern.
 Beyond them, long unbroken strings are scanned with a sliding window whose
 Shannon entropy is kept up by the counts of the character that enters and the
-one that leaves; each character class has its own alphabet and threshold.
+one that leaves; the threshold follows the characters within the window, so a
+key counts as what it is when a name or path is joined to it.
 """
 
 from __future__ import annotations
@@ -21,16 +22,16 @@ SHAPES = (
 )
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# character class of a whole candidate, entropy in bits per character that a window must reach
-CLASSES = ((r"^[0-9a-fA-F-]+$", 3.3), (r"^[A-Za-z0-9]+$", 3.8), (r"", 4.0))
-# harmless strings: no digit or no letter, placeholders, UUIDs, paths and joined words
-ALLOWED = (
-    r"^[^0-9]*$",
-    r"^[^A-Za-z]*$",
-    r"(?i)example|sample|placeholder|xxxx|your[_-]?",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]{2,}[0-9]{0,4}[/_-])+[A-Za-z]*[0-9]{0,4}$",
+# Plain words between separators and UUIDs are harmless and left out before the scan.
+HARMLESS = (
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|(?=[A-Za-z]{3})(?:(?:[A-Z]?[a-z]{2,}+|[A-Z][a-z])++|[A-Z]++)[0-9]{0,4}+)(?![A-Za-z0-9])"
 )
+PLACEHOLDER = r"(?i)example|sample|placeholder|xxxx|your[_-]?"
+# Characters of a window, and the entropy in bits per character that marks it as random. In 20 random
+# characters hex digits reach 3.4 on average, one case with digits 3.8, and all others 4.0; fewer than
+# one window in a hundred stays below the thresholds. Windows without a digit or a letter never count.
+CLASSES = ((r"^(?:[^0-9]*|[^A-Za-z]*)$", 99.0), (r"^[0-9a-fA-F-]+$", 2.6), (r"^[A-Za-z0-9]+$", 3.3), (r"", 3.4))
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -58,14 +59,18 @@ def _matches(text: Column, pattern: str, group: int, least: int, kind: str, rank
     return F.aggregate(parts, start, step, lambda state: state["spans"])
 
 
-def _peak_entropy(candidate: Column) -> Column:
-    """The highest Shannon entropy of any window of the candidate, in bits per character."""
+def _has_random_window(value: Column) -> Column:
+    """Whether the Shannon entropy of some window reaches the threshold of the characters in it."""
     weight = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
+    def threshold(window: Column) -> Column:
+        bits = F.lit(CLASSES[-1][1])
+        for pattern, least in reversed(CLASSES[:-1]):
+            bits = F.when(window.rlike(pattern), F.lit(least)).otherwise(bits)
+        return bits
+
     def scan(codes: Column) -> Column:
-        start = F.struct(
-            F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("lowest")
-        )
+        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(False).alias("random"))
 
         def step(state: Column, i: Column) -> Column:
             enters, leaves = F.get(codes, i), F.coalesce(F.get(codes, i - WINDOW), F.lit(-1))
@@ -78,32 +83,25 @@ def _peak_entropy(candidate: Column) -> Column:
                 state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int")
             )
             total = state["sum"] + change
-            lowest = F.when(i >= WINDOW - 1, F.least(state["lowest"], total)).otherwise(state["lowest"])
-            return F.struct(counts.alias("counts"), total.alias("sum"), lowest.alias("lowest"))
+            entropy = F.log2(F.lit(float(WINDOW))) - total / WINDOW
+            window = F.substring(value, i - WINDOW + 2, F.lit(WINDOW))
+            random = F.when(state["random"] | (i < WINDOW - 1), state["random"]).otherwise(entropy >= threshold(window))
+            moved = F.struct(counts.alias("counts"), total.alias("sum"), random.alias("random"))
+            return F.when(state["random"], state).otherwise(moved)
 
-        places = F.sequence(F.lit(0), F.size(codes) - 1)
-        return F.aggregate(places, start, step, lambda s: F.log2(F.lit(float(WINDOW))) - s["lowest"] / WINDOW)
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["random"])
 
-    codes = F.transform(F.split(candidate, ""), lambda c: F.ascii(c))
-    return F.get(F.transform(F.array(codes), scan), F.lit(0))
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    return F.when(F.char_length(value) < WINDOW, F.lit(False)).otherwise(F.get(F.transform(F.array(codes), scan), F.lit(0)))
 
 
 def _random_strings(text: Column) -> Column:
-    """Spans of candidates that some window shows to be random and no allow-list rule excuses."""
+    """Spans of long unbroken strings that hold a random window beside harmless parts."""
 
     def suspicious(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-
-        def judge(v: Column) -> Column:
-            allowed = F.lit(False)
-            for rule in ALLOWED:
-                allowed = allowed | v.rlike(rule)
-            threshold = F.lit(CLASSES[-1][1])
-            for pattern, bits in reversed(CLASSES[:-1]):
-                threshold = F.when(v.rlike(pattern), F.lit(bits)).otherwise(threshold)
-            return F.when(allowed, F.lit(False)).otherwise(_peak_entropy(v) >= threshold)
-
-        return F.get(F.transform(F.array(value), judge), F.lit(0))
+        judge = lambda v: F.when(v.rlike(PLACEHOLDER), F.lit(False)).otherwise(_has_random_window(v))
+        return F.get(F.transform(F.array(F.regexp_replace(value, HARMLESS, "")), judge), F.lit(0))
 
     return F.filter(_matches(text, CANDIDATE, 0, WINDOW, "entropy", len(SHAPES)), suspicious)
 
@@ -117,19 +115,23 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     shapes = [_matches(text, p, group, least, kind, rank) for rank, (kind, p, group, least) in enumerate(SHAPES)]
     found = docs.withColumn("base_spans", F.array_sort(F.concat(*shapes)))
-    outside = lambda r: ~F.exists("base_spans", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
-    return found.withColumn(
-        "secret_spans", F.array_sort(F.concat("base_spans", F.filter(_random_strings(text), outside)))
-    )
+    # Known shapes are blanked, so that a random string joined to one is still found.
+    rest = redact(text, F.col("base_spans"), " ", keep_length=True)
+    return found.withColumn("_rest", rest).withColumn(
+        "secret_spans", F.array_sort(F.concat("base_spans", _random_strings(F.col("_rest"))))
+    ).drop("_rest")
 
 
-def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with each run of overlapping spans replaced by ``mask``."""
+def redact(text: Column, spans: Column, mask: str = "[secret]", keep_length: bool = False) -> Column:
+    """The text with each run of overlapping spans replaced by ``mask``, or each character in them if ``keep_length``."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
+        if keep_length:
+            out = F.concat(state["out"], before, F.repeat(F.lit(mask), span["end"] - F.greatest(state["at"], span["start"])))
+        else:
+            out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
