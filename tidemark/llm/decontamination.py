@@ -4,6 +4,10 @@ A spaced seed is a mask over consecutive words: words at 0 are ignored, so a
 hit survives a changed word there. The hashes of both sides are joined, and
 around each hit the two word sequences are laid side by side and compared
 word by word, which tolerates substitutions anywhere.
+
+The masks are chosen together: whichever 3 of 15 words are changed, one of them
+still fits. Items of fewer words are cut into one part more than words may
+change, so that one part is unchanged, and the parts are looked up whole.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
-MASKS = ("1101001011", "1110010101")
+MASKS = ("1101001011", "1110010101", "101000110011", "1111101")
 MAX_BROADCAST_HASHES = 1_000_000
 
 
@@ -23,21 +27,42 @@ def words(text: Column) -> Column:
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
 
 
-def _seed_hashes(table: DataFrame, key: str) -> DataFrame:
-    """``key, at, seed``: one row per position of ``words`` and mask that fits there."""
-    # The inner transform binds the split words once for all positions.
-    span = max(map(len, MASKS))
+def _run_hash(w: Column, start: Column | int, length: Column | int) -> Column:
+    """Hash of ``length`` consecutive words."""
+    return F.xxhash64(F.lit("run"), F.lit(length), F.slice(w, F.lit(start) + 1, F.lit(length)))
+
 
+def _seed_hashes(table: DataFrame, key: str, run_lengths: list[int] = ()) -> DataFrame:
+    """``key, at, seed``: one row per position of ``words`` and mask, or run of the given lengths, that fits there."""
+
+    # The inner transform binds the split words once for all positions.
     def seeds(w: Column) -> Column:
-        per_mask = [
-            lambda i, mask=mask, m=m: F.xxhash64(F.lit(m), *[F.get(w, i + k) for k, bit in enumerate(mask) if bit == "1"])
-            for m, mask in enumerate(MASKS)
-        ]
-        places = F.when(F.size(w) >= span, F.sequence(F.lit(0), F.size(w) - span)).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.array(*[f(i) for f in per_mask]))
+        def at(i: Column) -> Column:
+            fits = lambda span, seed: F.when(i + span <= F.size(w), seed)
+            masked = [
+                fits(len(mask), F.xxhash64(F.lit(m), *[F.get(w, i + k) for k, bit in enumerate(mask) if bit == "1"]))
+                for m, mask in enumerate(MASKS)
+            ]
+            return F.array(*masked, *[fits(n, _run_hash(w, i, n)) for n in run_lengths])
+
+        least = min([*map(len, MASKS), *run_lengths])
+        places = F.when(F.size(w) >= least, F.sequence(F.lit(0), F.size(w) - least)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, at)
 
     at = table.select(key, F.posexplode(F.get(F.transform(F.array("words"), seeds), F.lit(0))).alias("at", "seeds"))
-    return at.select(key, "at", F.explode("seeds").alias("seed"))
+    return at.select(key, "at", F.explode("seeds").alias("seed")).where("seed is not null")
+
+
+def _parts(items: DataFrame, window: int, min_equal: float) -> DataFrame:
+    """``_item, item_at, length, seed``: the parts of items shorter than ``window``, one more than words may change."""
+    size = F.size("words")
+    n_parts = (size - F.ceil(F.lit(min_equal) * size) + 1).cast("int")
+    edge = lambda k: F.floor(k * F.col("size") / F.col("n_parts")).cast("int")
+    cut = items.where((size > 0) & (size < window)).select(
+        "_item", "words", size.alias("size"), n_parts.alias("n_parts"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("k")
+    )
+    parts = cut.select("_item", "words", edge(F.col("k")).alias("item_at"), (edge(F.col("k") + 1) - edge(F.col("k"))).alias("length"))
+    return parts.select("_item", "item_at", "length", _run_hash(F.col("words"), F.col("item_at"), F.col("length")).alias("seed"))
 
 
 def contaminated(
@@ -49,19 +74,23 @@ def contaminated(
     whole item, if shorter), at least ``min_equal`` of the words stand at the
     same places in the document; ``n_equal`` is the largest number of equal words over the whole
     item. ``key`` must identify a text; rows with a null key or text and items
-    shorter than a seed give no result.
+    without a word give no result.
     """
     texts = docs.select(F.col(key).alias("_doc"), words(F.col("text")).alias("words")).where(F.col("_doc").isNotNull())
     items = materialize(
         benchmark.select("item_id", words(F.col("text")).alias("words")).distinct().withColumn("_item", F.xxhash64("item_id", "words")),
         "benchmark",
     )
+    parts = _parts(items, window, min_equal)
+    run_lengths = sorted(r["length"] for r in parts.select("length").distinct().collect())
     item_seeds = materialize(
-        _seed_hashes(items, "_item").select("_item", F.col("at").alias("item_at"), "seed").distinct(), "seeds"
+        _seed_hashes(items, "_item").select("_item", F.col("at").alias("item_at"), "seed")
+        .union(parts.select("_item", "item_at", "seed")).distinct(),
+        "seeds",
     )
     small = item_seeds.count() <= MAX_BROADCAST_HASHES
     hits = (
-        _seed_hashes(texts, "_doc")
+        _seed_hashes(texts, "_doc", run_lengths)
         .join(F.broadcast(item_seeds) if small else item_seeds, "seed")
         .select("_doc", "_item", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
