@@ -55,6 +55,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='content no-sidebar'", "div class='modal'", "form id='login'"])
+def test_main_text_survives_wrappers_and_heading_ids(wrapper):
+    tag = wrapper.split()[0]
+    text = "<h2 id='related-work'>Related work</h2><p>One long text</p><h2 id='social'>Social</h2><p>Two</p>"
+    aside = "<div class='related-posts'><article>Card</article></div><div class='ad-slot'>Buy</div>"
+    assert main_text(f"<body><{wrapper}><article>{text}</article>{aside}</{tag}></body>") == "Related work\nOne long text\nSocial\nTwo"
+    assert main_text(f"<body><{wrapper}>{text}</{tag}></body>") == "Related work\nOne long text\nSocial\nTwo"
+
+
 def test_sequences_respect_every_capacity():
     limits = Capacities(tokens=100, documents=3, attention=5_000, weights=(1.0, 0.5, 0.5))
     open_sequences, filled = OpenSequences(limits, 0), {}

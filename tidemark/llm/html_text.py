@@ -23,71 +23,128 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr br".split()
 )
-SKIPPED = frozenset(
-    "head nav header footer aside form script style noscript template svg iframe button select textarea dialog".split()
-)
+HIDDEN = frozenset("head script style noscript template svg iframe button select textarea".split())
 ARTICLE = frozenset(["article", "main"])
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?|"
-    r"side-?bar|footer|comments?|disqus|share|social|related|newsletter|subscribe|login)(?:$|[\s_-])",
-    re.IGNORECASE,
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements beside the text, whatever they are called; forms wrap whole pages at times.
+ASIDE = frozenset("nav header footer aside dialog".split())
+# A class, id or role tells boilerplate if it has one of these words and no words but these and the neutral ones.
+TELLING = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsors sponsored promo promos promotion banner cookie cookies"
+    " consent notice popup modal menu nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments disqus"
+    " share sharing social related newsletter subscribe login".split()
+)
+NEUTRAL = frozenset(
+    "area articles bar block box btn buttons container content items left links list main news page post posts primary right"
+    " secondary section side site slot stories top bottom unit widget widgets wrap wrapper".split()
 )
+COMMENTS = frozenset("comment comments disqus".split())
 WINDOW = 3
 
 
+def _telling_words(tag: str, attrs: list) -> set[str]:
+    """Words by which an element names itself boilerplate. The ids of headings and sections name their subject."""
+    told = set()
+    for key, value in attrs:
+        if value and (key in ("class", "role") or key == "id" and tag != "section" and tag not in HEADINGS):
+            for name in value.lower().split():
+                words = {w.rstrip("0123456789") for w in name.replace("_", "-").split("-")} - {""}
+                if words <= TELLING | NEUTRAL:
+                    told |= words & TELLING
+    return told
+
+
+class _Suspect:
+    """An element that looks like boilerplate, with the text it holds."""
+
+    def __init__(self, strict: bool) -> None:
+        self.strict = strict
+        self.has_article = False
+        self.size = self.marked_size = 0
+
+
 class _Lines(HTMLParser):
-    """Collects the lines of a page with their text and the length that counts."""
+    """Collects the lines of a page as pieces of text, each with its suspects and whether it is linked."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool]] = []
-        self.skipping = 0
+        self.pieces: list[list[tuple[str, bool, tuple[_Suspect, ...]]]] = []
+        self.inside: list[bool] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        self.suspects: tuple[_Suspect, ...] = ()
+        self.page = _Suspect(False)
+        self.hidden = 0
         self.articles = 0
         self.links = 0
-        self.parts: list[str] = []
-        self.free = 0
+        self.parts: list[tuple[str, bool, tuple[_Suspect, ...]]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.free, self.articles > 0))
-        self.parts, self.free = [], 0
+        if self.parts:
+            self.pieces.append(self.parts)
+            self.inside.append(self.articles > 0)
+        self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", True, self.suspects))
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        skip = tag in SKIPPED or (tag not in ("html", "body", *ARTICLE) and bool(named) and bool(BOILERPLATE.search(named)))
+        told = _telling_words(tag, attrs) if attrs and tag not in ("html", "body", *ARTICLE) else set()
         # An article's own header holds its title.
-        skip = skip and not (tag == "header" and self.articles)
-        self.open.append((tag, skip))
-        self.skipping += skip
+        beside = tag in ASIDE and not (tag == "header" and self.articles)
+        suspect = beside or tag == "form" or bool(told)
+        if suspect:
+            self.suspects += (_Suspect(beside or bool(told & COMMENTS)),)
+        if tag in ARTICLE:
+            for around in self.suspects:
+                around.has_article = True
+        self.open.append((tag, tag in HIDDEN, suspect))
+        self.hidden += tag in HIDDEN
         self.articles += tag in ARTICLE
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        if tag in VOID or not any(name == tag for name, _ in self.open):
+        if tag in VOID or not any(name == tag for name, *_ in self.open):
             return
         while self.open:
-            name, skip = self.open.pop()
-            self.skipping -= skip
+            name, hidden, suspect = self.open.pop()
+            self.hidden -= hidden
             self.articles -= name in ARTICLE
             self.links -= name == "a"
+            if suspect:
+                self.suspects = self.suspects[:-1]
             if name == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self.parts.append(data)
-            if not self.links:
-                self.free += len(data.strip())
+        if not self.hidden:
+            self.parts.append((data, self.links > 0, self.suspects))
+            size = len(data.strip())
+            for around in (self.page, *self.suspects):
+                around.size += size
+                around.marked_size += size if self.articles else 0
+
+    def is_boilerplate(self, suspect: _Suspect) -> bool:
+        """Whether a suspect goes. One that holds most of the article, or of a page that marks none, stays."""
+        if self.page.marked_size:
+            most = 2 * suspect.marked_size > self.page.marked_size
+        else:
+            most = 2 * suspect.size > self.page.size
+        return not most or (suspect.strict and not suspect.has_article)
+
+    def lines(self) -> list[tuple[str, int, bool]]:
+        """Text of each line without boilerplate, its length outside links, and whether it is in an article."""
+        found = []
+        for parts, inside in zip(self.pieces, self.inside):
+            kept = [(data, linked) for data, linked, around in parts if not any(map(self.is_boilerplate, around))]
+            text = " ".join("".join(data for data, _ in kept).split())
+            if text:
+                found.append((text, sum(len(data.strip()) for data, linked in kept if not linked), inside))
+        return found
 
 
 def main_text(html: str | None) -> str:
@@ -96,7 +153,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.lines()
     if not lines:
         return ""
     marked = any(inside for _, _, inside in lines)
