@@ -64,6 +64,14 @@ def test_main_text_survives_wrappers_and_heading_ids(wrapper):
     assert main_text(f"<body><{wrapper}>{text}</{tag}></body>") == "Related work\nOne long text\nSocial\nTwo"
 
 
+def test_main_text_keeps_linked_titles_and_sources():
+    links = "<ul><li><a>S1</a></li><li><a>S2</a></li><li><a>S3</a></li><li><a>S4</a></li></ul>"
+    text = f"<h1><a>Title</a></h1><p>One</p>{links}<p>Two</p><p><a>Last</a></p>"
+    assert main_text(f"<nav>Menu</nav><article>{text}</article>") == "Title\nOne\nS1\nS2\nS3\nS4\nTwo\nLast"
+    plain = "<h1><a>Title</a></h1><p>One</p><p>Two</p><p><a>Last</a></p>"
+    assert main_text(f"<ul><li><a>Home</a></li></ul><div>{plain}</div><h3><a>More</a></h3>{links}") == "Title\nOne\nTwo\nLast"
+
+
 def test_sequences_respect_every_capacity():
     limits = Capacities(tokens=100, documents=3, attention=5_000, weights=(1.0, 0.5, 0.5))
     open_sequences, filled = OpenSequences(limits, 0), {}

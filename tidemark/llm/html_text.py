@@ -4,7 +4,8 @@ Markup is stripped so that each block of a page becomes a line. Text in links,
 menus, adverts, forms and the like adds nothing to a line's length. The
 lengths are summed over a sliding window of lines: where the sum surges from
 nothing, main text begins, and where it dives back, it ends. The lines between
-are kept. Where a page marks its article, lines outside it have no length.
+are kept, with linked headings and paragraphs that adjoin them. Where a page
+marks its article, that is the text, links and all.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,9 @@ NEUTRAL = frozenset(
     "area articles bar block box btn buttons container content items left links list main news page post posts primary right"
     " secondary section side site slot stories top bottom unit widget widgets wrap wrapper".split()
 )
+# Elements that hold a piece of running text, and those that only group such pieces.
+PROSE = HEADINGS | frozenset("p li dd dt td th pre blockquote figcaption caption summary".split())
+GROUPS = PROSE | INLINE | frozenset("ul ol dl table thead tbody tfoot tr figure section details hgroup".split())
 COMMENTS = frozenset("comment comments disqus".split())
 WINDOW = 3
 
@@ -54,6 +59,16 @@ def _telling_words(tag: str, attrs: list) -> set[str]:
     return told
 
 
+class _Line(NamedTuple):
+    """A line, its length outside links, whether it is in an article, and where it stands."""
+
+    text: str
+    free: int
+    inside: bool
+    tag: str
+    container: int
+
+
 class _Suspect:
     """An element that looks like boilerplate, with the text it holds."""
 
@@ -69,8 +84,10 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.pieces: list[list[tuple[str, bool, tuple[_Suspect, ...]]]] = []
-        self.inside: list[bool] = []
+        self.places: list[tuple[bool, str, int]] = []
         self.open: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int]] = [("body", 0, 0)]
+        self.n_blocks = 0
         self.suspects: tuple[_Suspect, ...] = ()
         self.page = _Suspect(False)
         self.hidden = 0
@@ -81,7 +98,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         if self.parts:
             self.pieces.append(self.parts)
-            self.inside.append(self.articles > 0)
+            self.places.append((self.articles > 0, *self.blocks[-1][:2]))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -101,6 +118,10 @@ class _Lines(HTMLParser):
             for around in self.suspects:
                 around.has_article = True
         self.open.append((tag, tag in HIDDEN, suspect))
+        if tag not in INLINE:
+            around, container, number = self.blocks[-1]
+            self.n_blocks += 1
+            self.blocks.append((tag, container if around in GROUPS else number, self.n_blocks))
         self.hidden += tag in HIDDEN
         self.articles += tag in ARTICLE
         self.links += tag == "a"
@@ -115,6 +136,8 @@ class _Lines(HTMLParser):
             self.hidden -= hidden
             self.articles -= name in ARTICLE
             self.links -= name == "a"
+            if name not in INLINE:
+                self.blocks.pop()
             if suspect:
                 self.suspects = self.suspects[:-1]
             if name == tag:
@@ -136,17 +159,22 @@ class _Lines(HTMLParser):
             most = 2 * suspect.size > self.page.size
         return not most or (suspect.strict and not suspect.has_article)
 
-    def lines(self) -> list[tuple[str, int, bool]]:
-        """Text of each line without boilerplate, its length outside links, and whether it is in an article."""
+    def lines(self) -> list[_Line]:
+        """The lines that hold text when boilerplate is gone."""
         found = []
-        for parts, inside in zip(self.pieces, self.inside):
+        for parts, place in zip(self.pieces, self.places):
             kept = [(data, linked) for data, linked, around in parts if not any(map(self.is_boilerplate, around))]
             text = " ".join("".join(data for data, _ in kept).split())
             if text:
-                found.append((text, sum(len(data.strip()) for data, linked in kept if not linked), inside))
+                found.append(_Line(text, sum(len(data.strip()) for data, linked in kept if not linked), *place))
         return found
 
 
+def _adjoins(line: _Line, text: _Line) -> bool:
+    """Whether a line in links belongs to the text beside it: a heading, or a paragraph of the same container."""
+    return line.tag in HEADINGS or (line.tag == "p" and line.container == text.container)
+
+
 def main_text(html: str | None) -> str:
     """Main text of one page, one line per block; empty if there is none."""
     page = _Lines()
@@ -154,19 +182,29 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines()
+    if any(line.inside for line in lines):
+        return "\n".join(line.text for line in lines if line.inside)
     if not lines:
         return ""
-    marked = any(inside for _, _, inside in lines)
-    lengths = np.array([free if inside or not marked else 0 for _, free, inside in lines])
+    lengths = np.array([line.free for line in lines])
     # Window sums that start at each line; text runs from a surge (sum rises from 0) to the next dive (back to 0).
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :]
     flowing = np.concatenate([[False], sums > 0, [False]])
     turns = np.flatnonzero(flowing[1:] != flowing[:-1])
-    kept = []
+    kept = set()
     for surge, dive in zip(turns[::2], turns[1::2]):
         full = np.flatnonzero(lengths[surge:dive]) + surge
-        kept.extend(text for text, _, inside in lines[full[0] : full[-1] + 1] if inside or not marked)
-    return "\n".join(kept)
+        first, last = int(full[0]), int(full[-1])
+        while first > 0 and _adjoins(lines[first - 1], lines[first]):
+            first -= 1
+        end = last
+        while end + 1 < len(lines) and _adjoins(lines[end + 1], lines[last]):
+            end += 1
+        # A heading with nothing below it belongs to what was left out.
+        while end > last and lines[end].tag in HEADINGS:
+            end -= 1
+        kept.update(range(first, end + 1))
+    return "\n".join(lines[i].text for i in sorted(kept))
 
 
 def extract_main_text(html: Column) -> Column:
