@@ -72,6 +72,17 @@ def test_main_text_keeps_linked_titles_and_sources():
     assert main_text(f"<ul><li><a>Home</a></li></ul><div>{plain}</div><h3><a>More</a></h3>{links}") == "Title\nOne\nTwo\nLast"
 
 
+def test_main_text_leaves_out_short_plain_blocks():
+    long = "Many words make up this long paragraph of the text. " * 6
+    sources = "<ul>" + "<li><a>Source</a></li>" * 4 + "</ul>"
+    text = f"<h1>Title</h1><p>Short lead</p><p>{long}</p><p>{long}</p>{sources}<p>{long}</p><p>The end.</p>"
+    plain = "<div>We use cookies to improve this site.</div>"
+    page = f"{plain}<div>{text}</div><div>Buy two, pay for one</div><div><p>Copyright of the owners</p></div>"
+    want = ["Title", "Short lead", long.strip(), long.strip(), *["Source"] * 4, long.strip(), "The end."]
+    assert main_text(page).split("\n") == want
+    assert main_text(f"{plain}<div>{long}</div><div>{long}</div>{plain}") == f"{long.strip()}\n{long.strip()}"
+
+
 def test_sequences_respect_every_capacity():
     limits = Capacities(tokens=100, documents=3, attention=5_000, weights=(1.0, 0.5, 0.5))
     open_sequences, filled = OpenSequences(limits, 0), {}

@@ -1,11 +1,11 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that each block of a page becomes a line. Text in links,
-menus, adverts, forms and the like adds nothing to a line's length. The
-lengths are summed over a sliding window of lines: where the sum surges from
-nothing, main text begins, and where it dives back, it ends. The lines between
-are kept, with linked headings and paragraphs that adjoin them. Where a page
-marks its article, that is the text, links and all.
+Markup is stripped so that each block of a page becomes a line, and elements
+that are boilerplate by tag or name are left out. Where a page marks its
+article, that is the text, links and all. Elsewhere the lengths of the lines
+outside links are summed over a sliding window. Main text begins where the sum
+surges and ends where it dives, by thresholds from the page's own sums; short
+lines stay if they are headings or prose that adjoins it.
 """
 
 from __future__ import annotations
@@ -170,9 +170,56 @@ class _Lines(HTMLParser):
         return found
 
 
-def _adjoins(line: _Line, text: _Line) -> bool:
-    """Whether a line in links belongs to the text beside it: a heading, or a paragraph of the same container."""
-    return line.tag in HEADINGS or (line.tag == "p" and line.container == text.container)
+def _flowing(lengths: np.ndarray) -> np.ndarray:
+    """Which lines are long enough in surroundings dense enough to be main text.
+
+    ``typical`` is the window sum that half of the page's text reaches. Text
+    begins where the sum surges to half of it and ends where it dives below a
+    quarter. A line counts there if three like it would make a surge. Single
+    huge blocks are clipped, so that they do not lift the thresholds above all else.
+    """
+    lengths = np.minimum(lengths, 4 * np.quantile(lengths[lengths > 0], 0.75))
+    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :]
+    order = np.argsort(-sums, kind="stable")
+    typical = sums[order[np.searchsorted(np.cumsum(lengths[order]), lengths.sum() / 2)]]
+    flowing, inside = np.zeros(len(sums), dtype=bool), False
+    for i, total in enumerate(sums):
+        inside = total >= typical / (4 if inside else 2)
+        flowing[i] = inside
+    return flowing & (lengths > 0) & (lengths * WINDOW >= typical / 2)
+
+
+def _adjoins(line: _Line, containers: set[int]) -> bool:
+    """Whether a short line beside main text belongs to it: a heading, or prose of the same container but no list of links."""
+    return line.tag in HEADINGS or (line.tag in PROSE and line.container in containers and (line.free > 0 or line.tag == "p"))
+
+
+def _main_lines(lines: list[_Line]) -> list[_Line]:
+    """Lines of main text with the short ones that belong to it."""
+    core = np.flatnonzero(_flowing(np.array([line.free for line in lines])))
+    containers = {lines[i].container for i in core}
+    places = {(lines[i].container, lines[i].tag) for i in core}
+    first, last = int(core[0]), int(core[-1])
+    start, end = first, last
+    while start > 0 and _adjoins(lines[start - 1], containers):
+        start -= 1
+    while end + 1 < len(lines) and _adjoins(lines[end + 1], containers):
+        end += 1
+    # A heading with nothing below it belongs to what was left out.
+    while end > last and lines[end].tag in HEADINGS:
+        end -= 1
+    full = set(core.tolist())
+
+    def between(i: int) -> bool:
+        line = lines[i]
+        near = i - 1 in full or i + 1 in full
+        return (
+            line.tag in HEADINGS
+            or (line.tag in PROSE and (line.container in containers or (near and line.free > 0)))
+            or (line.free > 0 and (line.container, line.tag) in places)
+        )
+
+    return [lines[i] for i in range(start, end + 1) if i in full or not first < i < last or between(i)]
 
 
 def main_text(html: str | None) -> str:
@@ -184,27 +231,9 @@ def main_text(html: str | None) -> str:
     lines = page.lines()
     if any(line.inside for line in lines):
         return "\n".join(line.text for line in lines if line.inside)
-    if not lines:
+    if not any(line.free for line in lines):
         return ""
-    lengths = np.array([line.free for line in lines])
-    # Window sums that start at each line; text runs from a surge (sum rises from 0) to the next dive (back to 0).
-    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :]
-    flowing = np.concatenate([[False], sums > 0, [False]])
-    turns = np.flatnonzero(flowing[1:] != flowing[:-1])
-    kept = set()
-    for surge, dive in zip(turns[::2], turns[1::2]):
-        full = np.flatnonzero(lengths[surge:dive]) + surge
-        first, last = int(full[0]), int(full[-1])
-        while first > 0 and _adjoins(lines[first - 1], lines[first]):
-            first -= 1
-        end = last
-        while end + 1 < len(lines) and _adjoins(lines[end + 1], lines[last]):
-            end += 1
-        # A heading with nothing below it belongs to what was left out.
-        while end > last and lines[end].tag in HEADINGS:
-            end -= 1
-        kept.update(range(first, end + 1))
-    return "\n".join(lines[i].text for i in sorted(kept))
+    return "\n".join(line.text for line in _main_lines(lines))
 
 
 def extract_main_text(html: Column) -> Column:
