@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tidemark.llm.html_text import main_text
+from tidemark.llm.language import _most_votes, _one_versus_one
 from tidemark.llm.packing import Capacities, OpenSequences, WordIds
 from tidemark.llm.quality_rules import text_stats
 from tidemark.llm.simhash import simhash
@@ -83,6 +84,14 @@ def test_main_text_leaves_out_short_plain_blocks():
     assert main_text(f"{plain}<div>{long}</div><div>{long}</div>{plain}") == f"{long.strip()}\n{long.strip()}"
 
 
+def test_a_language_between_its_relatives_is_told_apart():
+    # The middle one of three cannot be cut off from both others by one line.
+    x = np.repeat(np.array([[-1.0], [0.0], [1.0]], dtype=np.float32), 20, axis=0)
+    names = np.repeat(np.array(["da", "no", "sv"], dtype=object), 20)
+    machines = _one_versus_one(x, names)
+    assert [_most_votes(machines, np.array([v, 1.0]))[0] for v in (-1, 0, 1)] == ["da", "no", "sv"]
+
+
 def test_sequences_respect_every_capacity():
     limits = Capacities(tokens=100, documents=3, attention=5_000, weights=(1.0, 0.5, 0.5))
     open_sequences, filled = OpenSequences(limits, 0), {}

@@ -1,8 +1,8 @@
 """Language identification in two steps: the family, then the language in it.
 
 Texts are vectors of hashed byte trigrams. One linear support vector machine
-per family picks the family; within it, one machine per language separates it
-from its relatives.
+per family picks the family; within it, one machine per pair of languages
+votes for one of the two.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -44,10 +45,10 @@ def trigram_vector(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Machines by family name, and by language within each family."""
+    """Machines by family name, and by pair of languages within each family."""
 
     families: dict[str, np.ndarray]
-    languages: dict[str, dict[str, np.ndarray]]
+    languages: dict[str, dict[tuple[str, str], np.ndarray]]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score; ``und`` and 0 for a text without a letter."""
@@ -55,7 +56,7 @@ class LanguageModel:
             return UNKNOWN, 0.0
         vector = np.append(trigram_vector(text), np.float32(1))
         family, sure = _best(self.families, vector)
-        language, sure_within = _best(self.languages[family], vector)
+        language, sure_within = _most_votes(self.languages[family], vector)
         return language, sure * sure_within
 
 
@@ -67,6 +68,31 @@ def _best(machines: dict[str, np.ndarray], vector: np.ndarray) -> tuple[str, flo
     return best, float(sigmoid(2 * margins[best]))
 
 
+def _most_votes(machines: dict[tuple[str, str], np.ndarray], vector: np.ndarray) -> tuple[str, float]:
+    """The language that wins most pairs, ties by summed margins, and how sure its pairs are on average."""
+    margins: dict[str, list[float]] = {}
+    for (one, other), w in machines.items():
+        if one == other:
+            return one, 1.0
+        margin = float(vector @ w)
+        margins.setdefault(one, []).append(margin)
+        margins.setdefault(other, []).append(-margin)
+    best = max(margins, key=lambda name: (sum(m > 0 for m in margins[name]), sum(margins[name])))
+    return best, float(sigmoid(2 * np.mean(margins[best])))
+
+
+def _one_versus_one(x: np.ndarray, names: np.ndarray) -> dict[tuple[str, str], np.ndarray]:
+    """A machine for each pair of names, positive for the first; a single name is paired with itself."""
+    found = sorted(set(names))
+    if len(found) == 1:
+        return {(found[0], found[0]): np.zeros(x.shape[1] + 1, dtype=np.float32)}
+    machines = {}
+    for one, other in combinations(found, 2):
+        of_pair = (names == one) | (names == other)
+        machines[one, other] = fit_svm(x[of_pair], np.where(names[of_pair] == one, 1.0, -1.0).astype(np.float32))
+    return machines
+
+
 def _one_versus_rest(x: np.ndarray, names: np.ndarray) -> dict[str, np.ndarray]:
     found = sorted(set(names))
     if len(found) == 1:
@@ -97,7 +123,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 800) -> Lan
     x = np.stack([np.frombuffer(r["x"], dtype=np.float32) for r in rows])
     langs = np.array([r["lang"] for r in rows], dtype=object)
     families = np.array([FAMILY_OF.get(lang, lang) for lang in langs], dtype=object)
-    within = {f: _one_versus_rest(x[families == f], langs[families == f]) for f in set(families)}
+    within = {f: _one_versus_one(x[families == f], langs[families == f]) for f in set(families)}
     return LanguageModel(_one_versus_rest(x, families), within)
 
 
