@@ -7,10 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, cotraining, decontamination, html_text, language, packing, quality_rules, secrets, sharding, simhash
+from tidemark.llm import (
+    chat,
+    cotraining,
+    decontamination,
+    html_text,
+    language,
+    lexical_search,
+    packing,
+    pieces,
+    quality_rules,
+    secrets,
+    sharding,
+    simhash,
+    turn_repair,
+)
 from tidemark.session import materialize
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 SHARDS = 8
 
 
@@ -116,3 +131,34 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     models = cotraining.fit_quality(docs, table(spark, folder, "labels"))
     scored = docs.select("doc_id", cotraining.score_quality(models, *[F.col(c) for c in ("text", *cotraining.METADATA)]).alias("s"))
     return scored.select("doc_id", "s.quality", "s.toxic", "s.kept")
+
+
+def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired text for each of ``conversations``, also those without rows."""
+    repaired = turn_repair.repair_conversations(rows)
+    told = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = conversations.select("conv_id").distinct().alias("c")
+    return every.join(repaired.alias("r"), F.col("c.conv_id").eqNullSafe(F.col("r.conv_id")), "left").select(
+        "c.conv_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        _digest(F.coalesce(told, F.lit(""))).alias("repaired_sha256"),
+    )
+
+
+def piece_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of the SentencePiece ids of each document, and of the text decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES)
+    encoded = table(spark, folder, "documents").select("doc_id", pieces.encode_text(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _digest(pieces.decode_ids(F.col("ids"), path)).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
