@@ -1,6 +1,7 @@
 """Helpers that work on one text, against plain versions and hand-worked cases. All texts are made up for the tests."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -111,3 +112,15 @@ def test_word_wise_ids_equal_whole_text_ids(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     ids = np.frombuffer(WordIds(path).encode(text), dtype="<u4")
     assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_word_ids_with_little_memory():
+    """Forgetting words, special tokens inside words and letters of several scripts leave the ids alone."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ours, library, rng = WordIds(path, remembered_chars=500), Tokenizer.from_file(path), random.Random(1)
+    signs = [*"aAbSstT'’dDlLmMrRvVeE019.,-_<|> \n\t\xa0éÉßİΣς日́\x00ﬁ", "<|endoftext|>", "'ll", " word" * 30, "x" * 90]
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=rng.randrange(30)))
+        assert np.frombuffer(ours.encode(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids

@@ -10,6 +10,7 @@ sequences with room left stay open for the next block.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,12 +19,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
+# Longer words are rare and would crowd the memory of words.
+LONGEST_REMEMBERED = 64
+# Latin letters and signs: composed already, and lowered one by one.
+PLAIN_WORD = regex.compile(r"[!-~\u00a1-\u024f]*").fullmatch
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long"
 
@@ -33,42 +39,86 @@ class Capacities:
     """Limits of one sequence, and the weight of each limit in the choice of a sequence.
 
     The default document count and attention cost (the sum of squared piece
-    lengths) are the largest that a full sequence can reach, so that tokens
-    alone decide; lower them to bound the number of documents or the cost.
+    lengths) are the largest that a full sequence can reach, so that only tokens
+    close a sequence; lower them to bound the number of documents or the cost.
+    What is left of all three decides where a piece goes.
     """
 
     tokens: int = 4096
     documents: int = 4096
     attention: int = 4096 * 4096
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
 
 class WordIds:
     """Token ids of texts, with each word encoded once and remembered.
 
-    For tokenizers that drop white space and never join words across it.
+    For tokenizers that drop white space and never join words across it. Where
+    the tokenizer only lowers plain words and splits them by a pattern, the
+    parts are remembered too: "The", "the" and "the," share one.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, remembered_chars: int = 10_000_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most_words = Tokenizer.from_file(tokenizer_file), most_words
+        self.tokenizer, self.remembered_chars = Tokenizer.from_file(tokenizer_file), remembered_chars
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.chars = 0
+        self.split, self.marks = _plain_word_rules(json.loads(self.tokenizer.to_str()))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > self.most_words:
+        if self.chars > self.remembered_chars:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4").tobytes()
-        ends = ID_BYTES * np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
-        start = 0
-        for word, end in zip(new, ends.tolist()):
-            self.known[word] = ids[start:end]
-            start = end
-        return b"".join(map(self.known.__getitem__, words))
+            self.parts.clear()
+            self.chars = 0
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+            else:
+                self.chars += len(word)
+        return ids
+
+    def _learn(self, new: set[str]) -> None:
+        others = []
+        for word in new:
+            if self.split and len(word) <= LONGEST_REMEMBERED and PLAIN_WORD(word) and not self.marks(word):
+                self.known[word] = b"".join([self.parts.get(part) or self._part(part) for part in self.split(word.lower())])
+            else:
+                others.append(word)
+        if others:
+            encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            ends = ID_BYTES * np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(others)), side="right")
+            start = 0
+            for word, end in zip(others, ends.tolist()):
+                self.known[word] = ids[start:end]
+                start = end
+
+    def _part(self, part: str) -> bytes:
+        # The model reads bytes as characters, which for ASCII are the same.
+        read = part if part.isascii() else "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
+        self.parts[part] = ids = b"".join([token.id.to_bytes(ID_BYTES, "little") for token in self.tokenizer.model.tokenize(read)])
+        self.chars += len(part)
+        return ids
+
+
+def _plain_word_rules(rules: dict):
+    """How to split a lowered plain word, and how to find special tokens in it; no split for other kinds of tokenizers."""
+    steps = [step["type"] for step in (rules["normalizer"] or {}).get("normalizers", [])]
+    cuts = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+    marks = regex.compile("|".join(regex.escape(token["content"]) for token in rules["added_tokens"]) or r"(?!)").search
+    if steps != ["NFC", "Replace", "Lowercase"] or [cut["type"] for cut in cuts] != ["Split", "ByteLevel"]:
+        return None, marks
+    if cuts[0]["behavior"] != "Removed" or not cuts[0]["invert"] or cuts[1]["add_prefix_space"] or cuts[1]["use_regex"]:
+        return None, marks
+    return regex.compile(cuts[0]["pattern"]["Regex"]).findall, marks
 
 
 @lru_cache(maxsize=1)
