@@ -168,8 +168,8 @@ def test_ids_equal_the_library(models):
     texts += [rng.choice(signs) * rng.randrange(200) + rng.choice(vocabulary) for _ in range(500)]
     for text in texts:
         ids = ours.encode(text)
-        assert ids == library.encode(text), text
-        assert ours.decode(ids) == library.decode(ids)
+        assert ids.tolist() == library.encode(text), text
+        assert ours.decode(ids) == library.decode(ids.tolist())
 
 
 def test_seams_equal_merging_anew(models):
@@ -191,7 +191,7 @@ def test_long_texts_without_spaces(models):
         begin = time.process_time()
         ids = ours.encode(text)
         assert time.process_time() - begin < 20
-        assert ids == library.encode(text)
+        assert ids.tolist() == library.encode(text)
 
 
 def test_encoded_columns(spark):

@@ -16,6 +16,7 @@ import re
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class Edges(NamedTuple):
 class PieceModel:
     """Pieces and scores of a BPE model file with byte fallback and without text normalisation."""
 
-    def __init__(self, model_file: str, remembered_chars: int = 20_000_000):
+    def __init__(self, model_file: str, remembered_chars: int = 8_000_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -49,6 +50,7 @@ class PieceModel:
         every = range(given.get_piece_size())
         plain = [i for i in every if not (given.is_control(i) or given.is_unknown(i) or given.is_byte(i) or given.is_unused(i))]
         self.ids = {given.id_to_piece(i): i for i in plain}
+        self.stored = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.scores = {given.id_to_piece(i): given.get_score(i) for i in plain}
         bytes_of = {int(given.id_to_piece(i)[3:5], 16): i for i in every if given.is_byte(i)}
         self.byte_ids = [bytes_of[b] for b in range(256)]
@@ -69,48 +71,40 @@ class PieceModel:
         self.runs = re.compile(r"[\s\S]+" if crossing else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.room, self.known = remembered_chars, {}
         self.left = self.room
-        self.stay_apart = lru_cache(maxsize=1_000_000)(self._stay_apart)
+        self.stay_apart = lru_cache(maxsize=300_000)(self._stay_apart)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, with the space that the model puts before it."""
-        ids: list[int] = []
-        if text:
-            for run in self.runs.findall(SPACE + text.replace(" ", SPACE)):
-                ids += self.known.get(run) or self._encode_run(run)
-        return ids
+        runs = self.runs.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join([self.known.get(run) or self._encode_run(run) for run in runs]), dtype="<i4")
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, without the space before it."""
-        return b"".join(map(self.shown.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.shown.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
-    def _encode_run(self, run: str) -> list[int]:
-        ids: list[int] = []
-        start = 0
+    def _encode_run(self, run: str) -> bytes:
         # Cutting words of letters alone would seldom help.
         cuts = [] if run[1:].isalpha() else [at for at, pair in enumerate(zip(run, run[1:]), 1) if pair not in self.joined]
-        for end in (*cuts, len(run)):
-            part = run[start:end]
-            ids += self.known.get(part) or self._encode_part(part)
-            start = end
-        if cuts:
-            self._remember(run, ids)
-        return ids
+        if not cuts:
+            return self._encode_part(run)
+        parts = [run[start:end] for start, end in zip([0, *cuts], [*cuts, len(run)])]
+        return self._remember(run, b"".join([self.known.get(part) or self._encode_part(part) for part in parts]))
 
-    def _encode_part(self, part: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self._split(part):
-            known = self.ids.get(piece)
-            ids += [self.byte_ids[b] for b in piece.encode("utf-8")] if known is None else [known]
-        self._remember(part, ids)
-        return ids
+    def _encode_part(self, part: str) -> bytes:
+        return self._remember(part, b"".join([self.stored.get(piece) or self._stored_bytes(piece) for piece in self._split(part)]))
 
-    def _remember(self, run: str, ids: list[int]) -> None:
+    def _stored_bytes(self, character: str) -> bytes:
+        """Ids of a character outside the vocabulary: one for each of its bytes."""
+        return np.array([self.byte_ids[b] for b in character.encode("utf-8")], dtype="<i4").tobytes()
+
+    def _remember(self, run: str, ids: bytes) -> bytes:
         if len(run) <= LONGEST_REMEMBERED:
             self.left -= len(run)
             if self.left < 0:
                 self.known.clear()
                 self.left = self.room
             self.known[run] = ids
+        return ids
 
     def _longest(self, run: str, start: int) -> int:
         """Length of the longest piece at a place; one where only a character outside the vocabulary stands."""
@@ -214,6 +208,6 @@ def decode_ids(ids: Column, model_file: str) -> Column:
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
         model = shared_model(model_file)
-        return pd.Series([model.decode([] if r is None else list(r)) for r in rows], dtype=object)
+        return pd.Series([model.decode(np.array([] if r is None else r, dtype=np.int32)) for r in rows], dtype=object)
 
     return decode(ids)
