@@ -97,24 +97,30 @@ def test_deep_chain_needs_few_steps(spark):
     log = spark.createDataFrame(commits, COMMIT_LOG)
     refs = spark.createDataFrame([("deep", "refs/heads/main", f"c{n - 1}", None)], REFS)
     graph = build_graph(collapse_commits(log))
-    assert len(graph.jumps) <= 12
     owners = attr.commit_attribution(graph, root_priority(refs, log))
     assert owners.count() == n
     line = attr.first_parent_mainline(graph, refs)
     assert line.agg({"depth": "max"}).first()[0] == n - 1
 
 
-def test_large_graph_sweeps_match(spark, monkeypatch):
-    """The broadcast form of later sweeps, used on large graphs, gives the same attribution."""
-    import tidemark.operators.graph as graph_module
-
-    monkeypatch.setattr(graph_module, "SINGLE_PLAN_COMMITS", -1)
-    commits, refs = random_history(11)
-    log = spark.createDataFrame(commits, COMMIT_LOG)
-    ref_df = spark.createDataFrame(refs, REFS)
-    graph = build_graph(collapse_commits(log))
-    got = {(r.repo_name, r.commit_hash): r.root_name for r in attr.commit_attribution(graph, root_priority(ref_df, log)).collect()}
+def test_slices_of_a_repository_give_the_same_walks(spark):
+    """Histories cut into slices of seven commits, with author times that don't follow ancestry."""
+    commits, refs = random_history(11, repos=3, size=60)
+    refs = refs + [(f"r{i}", "refs/heads/main", "c59", None) for i in range(3)]
+    log, ref_df = spark.createDataFrame(commits, COMMIT_LOG), spark.createDataFrame(refs, REFS)
+    whole = build_graph(collapse_commits(log))
+    sliced = build_graph(collapse_commits(log), slice_commits=7)
+    assert sliced.is_sliced and not whole.is_sliced
+    got = {(r.repo_name, r.commit_hash): r.root_name for r in attr.commit_attribution(sliced, root_priority(ref_df, log)).collect()}
     assert got == sequential_walk(commits, refs)
+    for job in (
+        attr.history_islands,
+        attr.commit_generation_numbers,
+        lambda g: attr.branch_ahead_behind(g, ref_df),
+        lambda g: attr.first_parent_mainline(g, ref_df),
+        lambda g: attr.branch_release_level(g, ref_df),
+    ):
+        assert sorted(job(sliced).collect(), key=str) == sorted(job(whole).collect(), key=str)
 
 
 def _ancestors(commits, repo, start):
@@ -156,3 +162,36 @@ def test_set_differences_match_brute_force(spark):
     reach = {(r.repo_name, r.commit_hash) for r in attr.reachable_commits(graph, ref_df).collect()}
     heads = [(repo, obj) for repo, name, obj, _ in refs if name.startswith("refs/heads/")]
     assert reach == {(repo, h) for repo, obj in heads for h in _ancestors(commits, repo, obj)}
+
+
+def test_more_branches_and_releases_than_one_set_holds(spark, monkeypatch):
+    monkeypatch.setattr(attr, "WALK_BITS", 16)
+    rng = random.Random(9)
+    commits, _ = random_history(9, repos=2, size=80)
+    refs = [(f"r{i}", "refs/heads/master", "c79", None) for i in range(2)] + [("r0", "refs/heads/gone", "nowhere", None)]
+    refs += [(f"r{i}", f"refs/heads/site/{k}", f"c{rng.randrange(80)}", None) for i in range(2) for k in range(50)]
+    refs += [(f"r{i}", f"refs/tags/site@{k}.0", f"c{rng.randrange(80)}", None) for i in range(2) for k in range(40)]
+    log, ref_df = spark.createDataFrame(commits, COMMIT_LOG), spark.createDataFrame(refs, REFS)
+    graph = build_graph(collapse_commits(log))
+    reach = {(repo, c): _ancestors(commits, repo, c) for repo, _, c, _ in refs}
+    branches = [r for r in refs if r[1].startswith("refs/heads/")]
+
+    got = {(r.repo_name, r.branch_name): (r.ahead, r.behind) for r in attr.branch_ahead_behind(graph, ref_df).collect()}
+    main = {repo: reach[repo, "c79"] for repo in ("r0", "r1")}
+    assert got == {(r, n): (len(reach[r, c] - main[r]), len(main[r] - reach[r, c])) for r, n, c, _ in branches if n != "refs/heads/master"}
+
+    times = {(r, h): t for r, h, t, _ in commits}
+    order = {repo: sorted((times[r, c], n, c) for r, n, c, _ in refs if r == repo and "tags" in n) for repo in ("r0", "r1")}
+    got = {(r.repo_name, r.branch_name): (r.newest_release, r.releases_behind) for r in attr.branch_release_level(graph, ref_df).collect()}
+    want = {}
+    for repo, name, commit, _ in branches:
+        held = [i for i, (_, _, c) in enumerate(order[repo]) if c in reach[repo, commit]]
+        want[repo, name] = (order[repo][held[-1]][1], len(order[repo]) - 1 - held[-1]) if held else (None, len(order[repo]))
+    assert got == want
+
+    got = {(r.repo_name, r.release_name): r.commit_count for r in attr.release_changelog(graph, root_priority(ref_df, log)).collect()}
+    for repo, releases in order.items():
+        before = set()
+        for _, name, commit in releases:
+            assert got[repo, name] == len(reach[repo, commit] - before)
+            before = reach[repo, commit]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import BRANCH_PREFIX, is_branch, is_release, ref_commit, round_to_minute
 from tidemark.operators.graph import CommitGraph
 from tidemark.operators.ranking import ordered_rank
-from tidemark.operators.refs import commit_times
 from tidemark.session import materialize
 
+# Bits that one walk carries for each commit; bit 0 is the member that all others are compared with.
+WALK_BITS = 1024
+
 COMMIT_COLUMNS = ["repo_name", "commit_hash", "commit_timestamp", "release_timestamp", "root_name"]
 
 
@@ -24,10 +30,7 @@ def commit_attribution(graph: CommitGraph, roots: DataFrame) -> DataFrame:
     release_timestamp is the winning root's author time rounded to the
     minute when it is a release, else null. Unreached commits are omitted.
     """
-    seeds = graph.node_ids(roots.select("repo_name", "commit_hash", F.col("root_rank").alias("label"))).select(
-        "id", "label"
-    )
-    ranks = graph.propagate_to_ancestors(seeds, "min")
+    ranks = graph.spread(graph.seeds(roots.select("repo_name", "commit_hash", F.col("root_rank").alias("label"))))
     winners = roots.select(
         "repo_name",
         F.col("root_rank").alias("label"),
@@ -89,8 +92,7 @@ def _branch_heads(refs: DataFrame) -> DataFrame:
 
 def reachable_commits(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     """Branch heads and all their ancestors in the log, each once."""
-    seeds = graph.node_ids(_branch_heads(refs)).select("id", F.lit(0).alias("label"))
-    reached = graph.propagate_to_ancestors(seeds, "min")
+    reached = graph.spread(graph.seeds(_branch_heads(refs).select("repo_name", "commit_hash", F.lit(0).alias("label"))))
     return reached.join(graph.ids(), "id").select("repo_name", "commit_hash")
 
 
@@ -102,8 +104,7 @@ def commit_range(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     """
     heads = _branch_heads(refs).select("repo_name", "commit_hash", F.lit(1).alias("label"))
     excluded = refs.where(is_release()).select("repo_name", ref_commit().alias("commit_hash"), F.lit(0).alias("label"))
-    seeds = graph.node_ids(heads.unionByName(excluded)).select("id", "label")
-    reached = graph.propagate_to_ancestors(seeds, "min")
+    reached = graph.spread(graph.seeds(heads.unionByName(excluded)))
     return reached.where(F.col("label") == 1).join(graph.ids(), "id").select("repo_name", "commit_hash")
 
 
@@ -117,132 +118,129 @@ def _main_heads(refs: DataFrame) -> DataFrame:
     )
 
 
-def _index_runs(reached: DataFrame) -> DataFrame:
-    """(id, lo, hi): the interval list of each reached commit, one row per interval."""
-    return reached.select("id", F.explode("label").alias("r")).select("id", F.col("r.lo").alias("lo"), F.col("r.hi").alias("hi"))
+def _bit_set(bit: str) -> Column:
+    """Binary with only this bit set, lowest byte first."""
+    return F.expr(f"unhex(concat(repeat('00', cast({bit} div 8 as int)), lpad(hex(shiftleft(1, cast({bit} % 8 as int))), 2, '0')))")
 
 
-def _seed_runs(graph: CommitGraph, indexed: DataFrame) -> DataFrame:
-    """Seeds (id, label) for (repo_name, commit_hash, idx) rows: the one-point interval [idx, idx]."""
-    return graph.node_ids(indexed).select(
-        "id", F.array(F.struct(F.col("idx").cast("bigint").alias("lo"), F.col("idx").cast("bigint").alias("hi"))).alias("label")
-    )
+def _members(rows: DataFrame) -> DataFrame:
+    """Number the rows of each repository's sets, in the order of their rank (1, 2, ...), over walks of WALK_BITS bits."""
+    place = F.col("rank") - 1
+    return rows.withColumn("walk", F.floor(place / (WALK_BITS - 1))).withColumn("bit", place % (WALK_BITS - 1) + 1)
+
+
+def _count_members(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each bit: commits that have it, that have it and bit 0, and that have it and the bit before."""
+    for batch in groups:
+        for (repo, walk), rows in batch.groupby(["repo_name", "walk"], sort=False):
+            total = np.zeros((3, WALK_BITS), dtype=np.int64)
+            for first in range(0, len(rows), 1000):
+                part = rows.iloc[first : first + 1000]
+                packed = b"".join([bytes(label).ljust(WALK_BITS // 8, b"\0") for label in part["label"]])
+                bits = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(len(part), -1), axis=1, bitorder="little").astype(np.int64)
+                n = part["commits"].to_numpy()
+                total[0] += n @ bits
+                total[1] += (n * bits[:, 0]) @ bits
+                total[2, 1:] += n @ (bits[:, 1:] & bits[:, :-1])
+            found = np.flatnonzero(total[0])
+            yield pd.DataFrame({"repo_name": repo, "walk": walk, "bit": found, "commits": total[0, found], "with_first": total[1, found], "with_previous": total[2, found]})
+
+
+def _reached_by_member(graph: CommitGraph, seeds: DataFrame) -> DataFrame:
+    """Commits that each member of a repository's sets reaches: repo_name, walk, bit and three counts.
+
+    One walk carries the heads of up to WALK_BITS - 1 members as the bits of a
+    number. Commits with the same set are counted together before the bits are
+    told apart, so no row is made for a pair of member and commit.
+    """
+    reached = graph.spread(graph.seeds(seeds.select("repo_name", "commit_hash", "walk", _bit_set("bit").alias("label"))), "union")
+    alike = reached.join(graph.nodes.select("id", "repo_name"), "id").groupBy("repo_name", "walk", "label").agg(F.count("*").alias("commits"))
+    sums = alike.mapInPandas(_count_members, "repo_name string, walk long, bit long, commits long, with_first long, with_previous long")
+    return sums.groupBy("repo_name", "walk", "bit").agg(*[F.sum(c).alias(c) for c in ("commits", "with_first", "with_previous")])
 
 
 def branch_ahead_behind(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     """For every branch other than main: commits it has that main lacks (ahead) and the reverse (behind).
 
-    Main gets index 0 and the other branches 1..n per repository (by head
-    time, then name). One walk gives every commit the set of indices that
-    reach it, as intervals. A commit outside main's history adds one to
-    ahead of each branch in its intervals; one inside adds one to behind of
-    each branch outside them. Both are range increments, summed by a running
-    total over each repository's branch indices, so no (branch, commit) pair
-    is ever formed.
+    Exact for any number of branches: they are packed into sets of bits, with
+    main in each. A branch whose commit is absent from the log reaches nothing.
     """
     mains = _main_heads(refs)
-    heads = _branch_heads(refs).join(mains, "repo_name")
-    others = heads.where(F.col("ref_name") != F.col("main_name"))
-    timed = others.join(commit_times(graph.nodes.select("repo_name", "commit_hash", "author_ts"), others), ["repo_name", "commit_hash"], "left")
-    indexed = materialize(
-        ordered_rank(timed, ["repo_name"], [F.col("author_ts").isNull(), "author_ts", "ref_name"], "idx"), "branch-index"
-    )
-    counts = indexed.groupBy("repo_name").agg(F.max("idx").alias("n"))
-    seeds = _seed_runs(graph, indexed.select("repo_name", "commit_hash", "idx")).unionByName(
-        _seed_runs(graph, mains.select("repo_name", F.col("main_commit").alias("commit_hash"), F.lit(0).alias("idx")))
-    )
-    reached = graph.propagate_to_ancestors(seeds, "runs").join(graph.nodes.select("id", "repo_name"), "id").join(counts, "repo_name")
-    # Intervals are sorted, so main (index 0) reaches a commit exactly when the first interval starts at 0.
-    in_main = F.element_at("label", 1)["lo"] == 0
-    # Ahead: +1 over each interval of a commit outside main's history.
-    ahead = reached.where(~in_main).select("repo_name", F.explode("label").alias("r")).select(
-        "repo_name", F.lit("ahead").alias("kind"), F.col("r.lo").alias("lo"), F.col("r.hi").alias("hi")
-    )
-    # Behind: +1 over the gaps (within 1..n) between the intervals of a commit inside main's history.
-    gaps = reached.where(in_main).select(
-        "repo_name",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("label")),
-                lambda k: F.struct(
-                    (F.element_at("label", k)["hi"] + 1).alias("lo"),
-                    F.when(k == F.size("label"), F.col("n")).otherwise(F.element_at("label", k + 1)["lo"] - 1).alias("hi"),
-                ),
-            )
-        ).alias("g"),
-    ).select("repo_name", F.lit("behind").alias("kind"), F.col("g.lo").alias("lo"), F.col("g.hi").alias("hi"))
-    ranges = ahead.unionByName(gaps).where(F.col("lo") <= F.col("hi"))
-    # Range increments as +1/-1 steps; every branch index is a zero step, so the
-    # running sum over indices gives each branch its count without any pairing.
-    kinds = F.explode(F.array(F.lit("ahead"), F.lit("behind"))).alias("kind")
-    steps = (
-        ranges.select("repo_name", "kind", F.col("lo").alias("idx"), F.lit(1).alias("d"))
-        .unionByName(ranges.select("repo_name", "kind", (F.col("hi") + 1).alias("idx"), F.lit(-1).alias("d")))
-        .unionByName(indexed.select("repo_name", kinds, "idx", F.lit(0).alias("d")))
-        .groupBy("repo_name", "kind", "idx")
-        .agg(F.sum("d").alias("d"))
-    )
-    running = Window.partitionBy("repo_name", "kind").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    totals = steps.withColumn("v", F.sum("d").over(running))
-    wide = (
-        indexed.select("repo_name", "ref_name", "idx")
-        .join(totals, ["repo_name", "idx"])
-        .groupBy("repo_name", "ref_name")
-        .pivot("kind", ["ahead", "behind"])
-        .agg(F.first("v"))
+    others = _branch_heads(refs).join(mains, "repo_name").where(F.col("ref_name") != F.col("main_name"))
+    branches = materialize(_members(ordered_rank(others, ["repo_name"], ["ref_name"], "rank")), "branch-bits")
+    with_main = branches.select("repo_name", "main_commit", "walk").distinct()
+    seeds = branches.select("repo_name", "commit_hash", "walk", "bit").union(with_main.select("repo_name", "main_commit", "walk", F.lit(0).cast("long")))
+    reached = materialize(_reached_by_member(graph, seeds), "branch-reach")
+    main = reached.where("bit = 0").select("repo_name", "walk", F.col("commits").alias("main_commits"))
+    return (
+        branches.join(reached, ["repo_name", "walk", "bit"], "left")
+        .join(main, ["repo_name", "walk"], "left")
+        .na.fill(0, ["commits", "with_first", "main_commits"])
+        .select(
+            "repo_name",
+            F.col("ref_name").alias("branch_name"),
+            (F.col("commits") - F.col("with_first")).alias("ahead"),
+            (F.col("main_commits") - F.col("with_first")).alias("behind"),
+        )
     )
-    return wide.select(
-        "repo_name",
-        F.col("ref_name").alias("branch_name"),
-        F.coalesce("ahead", F.lit(0)).cast("bigint").alias("ahead"),
-        F.coalesce("behind", F.lit(0)).cast("bigint").alias("behind"),
+
+
+def branch_release_level(graph: CommitGraph, refs: DataFrame) -> DataFrame:
+    """The newest release that each branch contains, and how many newer ones its repository has.
+
+    Releases are ordered by the unrounded author time of their commits, then by
+    name. Each release's place spreads to all descendants of its commit, where
+    the largest wins; a branch reads it off its own head.
+    """
+    tags = refs.where(is_release()).select("repo_name", "ref_name", ref_commit().alias("commit_hash"))
+    timed = tags.join(graph.nodes.select("repo_name", "commit_hash", "author_ts"), ["repo_name", "commit_hash"]).where("author_ts is not null")
+    releases = materialize(ordered_rank(timed, ["repo_name"], ["author_ts", "ref_name"], "rank"), "release-order")
+    newest = graph.spread(graph.seeds(releases.select("repo_name", "commit_hash", F.col("rank").alias("label"))), "max", to="descendants")
+    held = newest.join(graph.ids(), "id").select("repo_name", "commit_hash", F.col("label").alias("rank"))
+    counts = releases.groupBy("repo_name").agg(F.count("*").alias("releases"))
+    return (
+        _branch_heads(refs)
+        .withColumnRenamed("ref_name", "branch_name")
+        .join(held, ["repo_name", "commit_hash"], "left")
+        .join(releases.select("repo_name", "rank", "ref_name"), ["repo_name", "rank"], "left")
+        .join(counts, "repo_name", "left")
+        .select(
+            "repo_name",
+            "branch_name",
+            F.col("ref_name").alias("newest_release"),
+            (F.coalesce("releases", F.lit(0)) - F.coalesce("rank", F.lit(0))).alias("releases_behind"),
+        )
     )
 
 
 def release_changelog(graph: CommitGraph, roots: DataFrame) -> DataFrame:
     """For each release, commits it contains that the release just before it (in root order) does not.
 
-    Releases are numbered 1..n per repository in root order, and one walk
-    gives every commit the set of release numbers that reach it, as
-    intervals. A commit is new in release i exactly when an interval starts
-    at i, so counting interval starts per number answers every release at
-    once, with no walk per pair of releases.
+    Releases are packed into sets of bits in root order, each set starting with
+    the last release of the one before, so that neighbours always meet.
     """
-    releases = roots.where("is_release").select("repo_name", "root_name", "commit_hash", F.col("root_rank").alias("idx"))
-    seeds = _seed_runs(graph, releases.select("repo_name", "commit_hash", "idx"))
-    starts = (
-        _index_runs(graph.propagate_to_ancestors(seeds, "runs"))
-        .join(graph.nodes.select("id", "repo_name"), "id")
-        .groupBy("repo_name", F.col("lo").alias("idx"))
-        .agg(F.count(F.lit(1)).alias("commit_count"))
-    )
-    previous = releases.select("repo_name", (F.col("idx") + 1).alias("idx"), F.col("root_name").alias("previous_release"))
+    releases = _members(roots.where("is_release").select("repo_name", "root_name", "commit_hash", F.col("root_rank").alias("rank")))
+    releases = materialize(releases, "release-bits")
+    carried = releases.where(F.col("bit") == WALK_BITS - 1).select("repo_name", "commit_hash", F.col("walk") + 1, F.lit(0).cast("long"))
+    reached = _reached_by_member(graph, releases.select("repo_name", "commit_hash", "walk", "bit").union(carried))
+    previous = releases.select("repo_name", (F.col("rank") + 1).alias("rank"), F.col("root_name").alias("previous_release"))
     return (
-        releases.join(previous, ["repo_name", "idx"], "left")
-        .join(starts, ["repo_name", "idx"], "left")
+        releases.join(reached, ["repo_name", "walk", "bit"], "left")
+        .join(previous, ["repo_name", "rank"], "left")
         .select(
             "repo_name",
             F.col("root_name").alias("release_name"),
             "previous_release",
-            F.coalesce("commit_count", F.lit(0)).cast("bigint").alias("commit_count"),
+            F.coalesce(F.col("commits") - F.col("with_previous"), F.lit(0)).alias("commit_count"),
         )
     )
 
 
 def first_parent_mainline(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     """The first-parent line of each repository's main branch (else master), with distance from the tip."""
-    tips = graph.node_ids(
-        _main_heads(refs).select("repo_name", F.col("main_commit").alias("commit_hash"))
-    ).select("id", F.lit(0).alias("label"))
-    line = graph.propagate_to_ancestors(tips, "min", cross=False)
-    positions = graph.tree_positions().select("id", "tree_depth")
-    tip_depth = tips.join(positions, "id").join(graph.ids(), "id").select("repo_name", F.col("tree_depth").alias("tip_depth"))
-    return (
-        line.join(positions, "id")
-        .join(graph.ids(), "id")
-        .join(tip_depth, "repo_name")
-        .select("repo_name", "commit_hash", (F.col("tip_depth") - F.col("tree_depth")).cast("bigint").alias("depth"))
-    )
+    tips = _main_heads(refs).select("repo_name", F.col("main_commit").alias("commit_hash"), F.lit(0).cast("long").alias("label"))
+    line = graph.spread(graph.seeds(tips), step=1, first_parents=True)
+    return line.join(graph.ids(), "id").select("repo_name", "commit_hash", F.col("label").alias("depth"))
 
 
 def history_islands(graph: CommitGraph) -> DataFrame:

@@ -1,349 +1,235 @@
-"""The commit graph of many repositories as DataFrames, and the walks over it.
-
-Commits get dense ``long`` ids once, so every iterative join shuffles two
-longs instead of a repository name and a 40-character hash. Edges only join
-commits of the same repository's log: a parent absent from that log is never
-followed, and a fork that shares hashes with another repository is walked on
-its own.
-
-Walking ancestry one parent per round would need as many Spark jobs as the
-longest chain of commits, which is the whole history of a repository without
-releases. The graph therefore keeps *jump tables* over first parents:
-``jumps[k]`` maps a commit to its first-parent ancestor ``2**k`` steps down.
-A label pushed through ``jumps[0], jumps[1], ...`` in turn reaches every
-first-parent ancestor in ``log2(depth)`` joins (pointer doubling). The other
-parents of merges are crossed one step at a time between sweeps, and only
-labels that changed move on, so the number of outer rounds follows how deeply
-merges nest along the winning path, not the length of the history.
-
-Every step is written to the shared checkpoint folder and read back, which
+"""The commit graph of many repositories as DataFrames, and the walk over it.
+
+Commits get dense ``long`` ids once. Links only join commits of the same
+repository's log: a parent absent from that log is never followed, and a fork
+that shares hashes with another repository is walked on its own.
+
+Every repository is cut into slices of a bounded number of commits, in the order
+of author time; most repositories are one slice. Within a slice the links are
+stored in ancestry order, so one pass over them carries labels from every commit
+to all its ancestors there, however deep the history. Labels that leave a slice
+travel over the links between slices and start the next round, in which only
+slices that got better labels take part. A repository of one slice is done after
+the first round; a larger one needs about as many rounds as slices lie on the
+way, and a few more where clocks were wrong.
+
+Every round is written to the shared checkpoint folder and read back, which
 keeps plans short and lets a lost executor recompute from stored files.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.ranking import ordered_rank
 from tidemark.session import materialize
 
-# Enough doubling levels for a chain of 2**48 commits; a longer one means a cycle.
-MAX_LEVELS = 48
-# Outer rounds of merge crossings before a walk gives up rather than answer partially.
+# Commits that one task walks at a time.
+SLICE_COMMITS = 250_000
+# Rounds before a walk gives up rather than answer partially; only a cycle takes so many.
 MAX_ROUNDS = 100_000
-# Up to this many commits a sweep over small deltas stays one plan (shuffling the
-# jump tables is cheap); above it, later sweeps broadcast the delta against each
-# jump table instead, so the tables and the state are never shuffled whole.
-SINGLE_PLAN_COMMITS = 5_000_000
-
-def merge_runs(runs) -> F.Column:
-    """Normalise an array of (lo, hi) index intervals: sorted, overlapping or adjacent ones joined."""
-    empty = F.array().cast("array<struct<lo:bigint,hi:bigint>>")
-
-    def step(acc, x):
-        last = F.element_at(acc, -1)
-        joined = F.concat(
-            F.slice(acc, 1, F.size(acc) - 1),
-            F.array(F.struct(last["lo"].alias("lo"), F.greatest(last["hi"], x["hi"]).alias("hi"))),
-        )
-        return F.when((F.size(acc) > 0) & (x["lo"] <= last["hi"] + 1), joined).otherwise(F.concat(acc, F.array(x)))
-
-    return F.aggregate(F.array_sort(runs), empty, step)
-
 
-def _runs_union(col) -> F.Column:
-    return merge_runs(F.flatten(F.collect_list(col)))
+ORDERED_LINKS = "part long, child long, parent long, is_tree boolean, child_place long, parent_place long, piece long"
 
-
-_AGGREGATES = {
-    "min": (F.min, lambda new, old: new < old),
-    "max": (F.max, lambda new, old: new > old),
-    "bit_or": (F.bit_or, lambda new, old: (new.bitwiseOR(old)) != old),
-    # Sets of small integers held as sorted interval lists, combined by union.
-    "runs": (_runs_union, lambda new, old: merge_runs(F.concat(new, old)) != old),
-}
+# How two labels of a commit become one.
+COMBINE = {"min": min, "max": max, "union": int.__or__}
 
 
 @dataclass
 class CommitGraph:
-    """Commits on long ids with their parent edges and first-parent jump tables.
+    """Commits on long ids with their parent links.
 
-    nodes: id, repo_name, commit_hash, author_ts, parents, first_parent
-    edges: child, parent, is_tree (is_tree marks the first-parent edge)
-    jumps: list of (node, anc) tables, ``anc`` being ``2**k`` first parents down
+    nodes: id, part (the slice), repo_name, commit_hash, author_ts
+    links: within slices; is_tree marks the first parent, places rise from
+    children to parents, and piece is the same for all that hangs together
+    crossing: child, parent, parent_part, child_part, is_tree between slices
     """
 
     nodes: DataFrame
-    edges: DataFrame
-    jumps: list[DataFrame]
-    size: int = 0
-
-    @property
-    def cross_edges(self) -> DataFrame:
-        """Parent edges other than the first-parent edge (second and later parents of merges)."""
-        return self.edges.where(~F.col("is_tree")).select("child", "parent")
+    links: DataFrame
+    crossing: DataFrame
+    is_sliced: bool
 
     def ids(self) -> DataFrame:
         return self.nodes.select("repo_name", "commit_hash", "id")
 
-    def node_ids(self, keyed: DataFrame) -> DataFrame:
-        """Replace (repo_name, commit_hash) by the commit's id; commits absent from the log drop out."""
-        return keyed.join(self.ids(), ["repo_name", "commit_hash"], "inner")
-
-    # ------------------------------------------------------------------ walks
-
-    def propagate_to_ancestors(
-        self,
-        seeds: DataFrame,
-        aggregate: str = "min",
-        tags: tuple[str, ...] = (),
-        cross: bool = True,
-    ) -> DataFrame:
-        """Combine every seed label into all ancestors of its commit.
-
-        ``seeds`` holds ``*tags, id, label``. The result holds, for each tag and
-        each commit that is a seed or an ancestor of a seed of that tag, the
-        ``aggregate`` ('min', 'max', 'bit_or' or 'runs') of the labels of all such seeds.
-        With ``cross=False`` only first-parent edges are followed.
-
-        The state is kept as the list of written improvement pieces (the first
-        full sweep, then each round's small delta), so a round never rewrites
-        or reshuffles the whole state; candidates are checked against it with
-        joins in which the small side can be broadcast.
+    def seeds(self, keyed: DataFrame) -> DataFrame:
+        """Replace (repo_name, commit_hash) by the commit's id and slice; commits absent from the log drop out."""
+        return keyed.join(self.nodes.select("repo_name", "commit_hash", "id", "part"), ["repo_name", "commit_hash"]).drop(
+            "repo_name", "commit_hash"
+        )
+
+    def spread(self, seeds: DataFrame, combine: str = "min", to: str = "ancestors", step: int = 0, first_parents: bool = False) -> DataFrame:
+        """Combine the label of every seed into all its ancestors, or descendants.
+
+        ``seeds`` holds id, part and label, and may hold a number ``walk``:
+        different walks don't mix. The result has a row for each commit that a
+        seed reaches, itself included. Labels are numbers for 'min' and 'max',
+        which grow by ``step`` with each link, and sets of bits (binary, lowest
+        byte first) for 'union'.
         """
-        agg, improves = _AGGREGATES[aggregate]
-        key = [*tags, "id"]
-        delta = materialize(seeds.groupBy(*key).agg(agg("label").alias("label")), "walk-seed")
-        pieces: list[DataFrame] = []
-        for _ in range(MAX_ROUNDS):
-            delta = self._sweep_up(delta, pieces, key, agg, improves)
-            pieces.append(delta)
-            if not cross:
+        near, far = ("child", "parent") if to == "ancestors" else ("parent", "child")
+        links, crossing = self.links, self.crossing
+        if first_parents:
+            links, crossing = links.where("is_tree"), crossing.where("is_tree")
+        key = ["part", "walk"] if "walk" in seeds.columns else ["part"]
+        columns = [*key, "id", "label"]
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in (seeds.schema[c] for c in columns))
+        through = _through_slice(key, near, far, combine, step)
+        fresh, rounds = materialize(seeds.select(*columns), "walk-seeds"), []
+        for number in range(MAX_ROUNDS):
+            touched = fresh.select(*[F.col(k).alias(f"_{k}") for k in key]).distinct()
+            labels = fresh.withColumn("fresh", F.lit(True))
+            if rounds:
+                held = reduce(DataFrame.unionByName, rounds).select(*columns, F.lit(False).alias("fresh"))
+                labels = labels.unionByName(held.join(touched, [F.col(k) == F.col(f"_{k}") for k in key], "left_semi"))
+            # A slice is walked once for each walk that enters it.
+            own = links.join(touched, F.col("part") == F.col("_part")).select(
+                *[F.col(f"_{k}").alias(k) for k in key], "child", "parent", "child_place", "parent_place"
+            )
+            better = own.groupBy(*key).cogroup(labels.groupBy(*key)).applyInPandas(through, schema)
+            rounds.append(materialize(better, "walk").withColumn("round", F.lit(number)))
+            if not self.is_sliced:
                 break
-            hop = (
-                delta.join(self.cross_edges, F.col("id") == F.col("child"))
-                .select(*tags, F.col("parent").alias("id"), "label")
-                .groupBy(*key)
-                .agg(agg("label").alias("label"))
+            leaving = crossing.select(F.col(near).alias("id"), F.col(far).alias("_far"), F.col(f"{far}_part").alias("_part"))
+            onward = rounds[-1].join(leaving, "id").select(
+                F.col("_part").alias("part"), *key[1:], F.col("_far").alias("id"), (F.col("label") + step if step else F.col("label")).alias("label")
             )
-            delta = materialize(_improving(hop, pieces, key, agg, improves), "walk-hop")
-            if delta.isEmpty():
+            fresh = materialize(onward, "walk-crossing")
+            if fresh.isEmpty():
                 break
         else:
-            raise RuntimeError("ancestor walk did not converge; the history may contain a cycle")
-        if len(pieces) == 1:
-            return pieces[0]
-        return materialize(_union(pieces).groupBy(*key).agg(agg("label").alias("label")), "walk-state")
-
-    def _sweep_up(self, delta, pieces, key, agg, improves) -> DataFrame:
-        """Push ``delta`` through the jump tables, keeping only labels that improve on ``pieces``.
-
-        The first sweep covers the whole graph: each level reads the previous
-        one once (a left join emitting both the commit and its jump target),
-        so the sweep is one linear plan written once. On graphs up to
-        ``SINGLE_PLAN_COMMITS`` later sweeps do the same, dropping at every
-        level the labels that do not improve on the state aggregated once per
-        round. On larger graphs later sweeps carry
-        small deltas: each level is an inner join in which the delta can be
-        broadcast against the jump table, pruned and written before the next.
-        """
-        tags = key[:-1]
-        if not pieces or self.size <= SINGLE_PLAN_COMMITS:
-            stored = None
-            if pieces:
-                stored = materialize(
-                    _union(pieces).groupBy(*key).agg(agg("label").alias("_old")), "walk-stored"
-                )
-            for jump in self.jumps:
-                spread = delta.join(jump, F.col("id") == F.col("node"), "left").select(
-                    *tags, F.explode(F.array(F.col("id"), F.col("anc"))).alias("id"), "label"
-                )
-                delta = spread.where(F.col("id").isNotNull()).groupBy(*key).agg(agg("label").alias("label"))
-                if stored is not None:
-                    # One left join reads the level once, so the plan stays linear.
-                    delta = delta.join(stored, key, "left").where(
-                        F.col("_old").isNull() | improves(F.col("label"), F.col("_old"))
-                    ).select(*key, "label")
-            return materialize(delta, "walk-sweep")
-        for jump in self.jumps:
-            moved = (
-                delta.join(jump, F.col("id") == F.col("node"))
-                .select(*tags, F.col("anc").alias("id"), "label")
-                .groupBy(*key)
-                .agg(agg("label").alias("label"))
-            )
-            moved = _improving(moved, pieces, key, agg, improves)
-            delta = materialize(
-                delta.unionByName(moved).groupBy(*key).agg(agg("label").alias("label")), "walk-sweep"
-            )
-        return delta
-
-    def tree_positions(self) -> DataFrame:
-        """(id, tree_root, tree_depth): end of each commit's first-parent chain and the distance to it."""
-        return _climb(self.nodes.select("id"), self.jumps)
+            raise RuntimeError("the walk did not end; the history contains a cycle")
+        if len(rounds) == 1:
+            return rounds[0].select(*columns)
+        # Later rounds hold better labels, joined with all earlier ones.
+        return reduce(DataFrame.unionByName, rounds).groupBy(*key, "id").agg(F.max_by("label", "round").alias("label"))
 
     def generations(self) -> DataFrame:
-        """(id, generation): 1 for a commit without parents in the log, else 1 + its parents' largest.
-
-        The generation is the length of the longest parent path, so it equals
-        the depth in a spanning tree that links every commit to its deepest
-        parent. Starting from the first-parent tree, every commit whose other
-        parent is deeper than its tree parent switches to its deepest parent;
-        depths are taken again by pointer doubling over the new tree. Depths
-        only grow and stop when no edge is violated, and each switch puts a
-        whole merged side branch on the tree at once, so a history of many
-        merged branches settles in a few rounds rather than one per merge.
-        """
-        ids = self.nodes.select("id")
-        tree = self.edges.where("is_tree").select("child", "parent")
-        jumps = self.jumps
-        for _ in range(MAX_ROUNDS):
-            depth = _climb(ids, jumps).select("id", (F.col("tree_depth") + 1).alias("gen"))
-            offers = (
-                self.edges.join(depth.withColumnRenamed("id", "parent").withColumnRenamed("gen", "parent_gen"), "parent")
-                .groupBy("child")
-                .agg(F.max_by("parent", F.struct("parent_gen", "parent")).alias("best"), F.max("parent_gen").alias("best_gen"))
-            )
-            switch = materialize(
-                offers.join(depth.withColumnRenamed("id", "child"), "child")
-                .where(F.col("best_gen") + 1 > F.col("gen"))
-                .select("child", F.col("best").alias("parent")),
-                "generation-switch",
-            )
-            if switch.isEmpty():
-                return depth.select("id", F.col("gen").cast("bigint").alias("generation"))
-            tree = materialize(
-                tree.join(switch.select("child"), "child", "left_anti").unionByName(switch), "generation-tree"
-            )
-            jumps = _jump_tables(tree)
-        raise RuntimeError("generation numbers did not converge; the history may contain a cycle")
+        """(id, generation): 1 for a commit without parents in the log, else 1 + its parents' largest."""
+        every = self.nodes.select("id", "part", F.lit(1).cast("long").alias("label"))
+        return self.spread(every, "max", to="descendants", step=1).select("id", F.col("label").alias("generation"))
 
     def components(self) -> DataFrame:
-        """(id, island): smallest commit_hash of each commit's connected piece, edge direction ignored.
+        """(id, island): smallest commit_hash of each commit's connected piece, link direction ignored.
 
-        First-parent trees are connected already, so each tree collapses to its
-        root; only the few links between trees are iterated on.
+        Slices know their own pieces; only the few links between pieces of
+        different slices are iterated on.
         """
-        positions = materialize(self.tree_positions().select("id", "tree_root"), "island-tree")
-        label = materialize(
-            positions.join(self.nodes.select("id", "commit_hash"), "id")
-            .groupBy(F.col("tree_root").alias("id"))
-            .agg(F.min("commit_hash").alias("label")),
-            "island-label",
-        )
-        root_of = positions.withColumnRenamed("id", "_n")
-        links = (
-            self.cross_edges.join(root_of.withColumnRenamed("tree_root", "a"), F.col("child") == F.col("_n"))
-            .drop("_n")
-            .join(root_of.withColumnRenamed("tree_root", "b"), F.col("parent") == F.col("_n"))
-            .select("a", "b")
-            .where(F.col("a") != F.col("b"))
+        ends = self.links.select(F.explode(F.array("child", "parent")).alias("id"), "piece").distinct()
+        pieces = materialize(
+            self.nodes.select("id", "commit_hash").join(ends, "id", "left").select("id", "commit_hash", F.coalesce("piece", "id").alias("piece")),
+            "island-pieces",
         )
-        links = materialize(
-            links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "island-links"
-        )
-        changed = label
-        for _ in range(MAX_ROUNDS):
-            offered = (
-                changed.join(links, F.col("id") == F.col("a"))
-                .groupBy(F.col("b").alias("id"))
-                .agg(F.min("label").alias("label"))
-            )
-            delta = materialize(
-                _improving(offered, label, ["id"], F.min, lambda new, old: new < old), "island-delta"
-            )
-            if delta.isEmpty():
-                break
-            label = materialize(
-                label.unionByName(delta).groupBy("id").agg(F.min("label").alias("label")), "island-label"
-            )
-            changed = delta
-        else:
-            raise RuntimeError("island labels did not converge")
-        return positions.join(label.withColumnRenamed("id", "tree_root"), "tree_root").select(
-            "id", F.col("label").alias("island")
-        )
-
-
-def _union(pieces: list[DataFrame]) -> DataFrame:
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _improving(candidates: DataFrame, state, key: list[str], agg, improves) -> DataFrame:
-    """Candidate labels that are new for their key or better than the stored ones.
-
-    ``state`` is one table or a list of pieces whose labels combine with
-    ``agg``. Only the stored labels of the candidates' keys are looked up (an
-    inner join that can broadcast the candidates), so the stored state is
-    scanned but never shuffled whole.
-    """
-    stored = _union(state) if isinstance(state, list) else state
-    old = (
-        stored.join(candidates.select(*key), key)
-        .groupBy(*key)
-        .agg(agg("label").alias("_old"))
+        label = materialize(pieces.groupBy("piece").agg(F.min("commit_hash").alias("label")), "island-label")
+        if self.is_sliced:
+            a = pieces.select(F.col("id").alias("child"), F.col("piece").alias("a"))
+            b = pieces.select(F.col("id").alias("parent"), F.col("piece").alias("b"))
+            joined = self.crossing.select("child", "parent").join(a, "child").join(b, "parent").select("a", "b")
+            joined = materialize(joined.union(joined.select("b", "a")).distinct(), "island-links")
+            while True:
+                offers = label.join(joined, F.col("piece") == F.col("a")).groupBy(F.col("b").alias("piece")).agg(F.min("label").alias("offer"))
+                smaller = label.join(offers, "piece", "left").select(
+                    "piece", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("changed")
+                )
+                smaller = materialize(smaller, "island-label")
+                label = smaller.select("piece", "label")
+                if smaller.where("changed").isEmpty():
+                    break
+        return pieces.join(label, "piece").select("id", F.col("label").alias("island"))
+
+
+def _through_slice(key: list[str], near: str, far: str, combine: str, step: int):
+    """A function that carries fresh labels through the links of one slice and returns those that got better."""
+    joined, packed = COMBINE[combine], combine == "union"
+
+    def through(links: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+        best, better = {}, set()
+        given = [int.from_bytes(b, "little") for b in labels["label"]] if packed else labels["label"].tolist()
+        for node, label, fresh in sorted(zip(labels["id"].tolist(), given, labels["fresh"].tolist()), key=lambda row: row[2]):
+            now = joined(best[node], label) if node in best else label
+            if now != best.get(node):
+                best[node] = now
+                if fresh:
+                    better.add(node)
+        links = links.sort_values(f"{near}_place", ascending=near == "child")
+        for node, onto in zip(links[near].tolist(), links[far].tolist()):
+            if node in better:
+                label = best[node] + step
+                now = joined(best[onto], label) if onto in best else label
+                if now != best.get(onto):
+                    best[onto] = now
+                    better.add(onto)
+        ids = list(better)
+        out = [best[node] for node in ids]
+        if packed:
+            # Most commits of a slice share their set with others.
+            stored = {label: label.to_bytes((label.bit_length() + 7) // 8, "little") for label in set(out)}
+            out = [stored[label] for label in out]
+        rows = pd.DataFrame({"id": ids, "label": out})
+        first = (labels if len(labels) else links).iloc[0]
+        return rows.assign(**{k: first[k] for k in key})[[*key, "id", "label"]] if ids else rows.reindex(columns=[*key, "id", "label"])
+
+    return through
+
+
+def _in_ancestry_order(links: pd.DataFrame) -> pd.DataFrame:
+    """The links of one slice with the places of both commits, children before parents, and their connected piece."""
+    children, parents = links["child"].tolist(), links["parent"].tolist()
+    waiting, above, piece = Counter(parents), defaultdict(list), {}
+
+    def root(node: int) -> int:
+        while piece.setdefault(node, node) != node:
+            piece[node] = node = piece[piece[node]]
+        return node
+
+    for child, parent in zip(children, parents):
+        above[child].append(parent)
+        a, b = root(child), root(parent)
+        piece[max(a, b)] = min(a, b)
+    ready = [child for child in above if child not in waiting]
+    place: dict[int, int] = {}
+    while ready:
+        node = ready.pop()
+        place[node] = len(place)
+        for parent in above.get(node, ()):
+            waiting[parent] -= 1
+            if not waiting[parent]:
+                ready.append(parent)
+    if len(place) < len(piece):
+        raise RuntimeError("the history contains a cycle")
+    return links.assign(
+        child_place=[place[c] for c in children], parent_place=[place[p] for p in parents], piece=[root(c) for c in children]
     )
-    joined = candidates.join(old, key, "left")
-    return joined.where(F.col("_old").isNull() | improves(F.col("label"), F.col("_old"))).select(*key, "label")
 
 
-def build_graph(commits: DataFrame) -> CommitGraph:
+def build_graph(commits: DataFrame, slice_commits: int = SLICE_COMMITS) -> CommitGraph:
     """Build the graph from collapsed commits (see ``collapse_commits``).
 
     Self-links are dropped: a commit that lists itself adds nothing to any walk.
     """
+    given = commits.select("repo_name", "commit_hash", "author_ts", "parents", "first_parent")
+    placed = ordered_rank(given, ["repo_name"], ["author_ts", "commit_hash"], "position")
+    sliced = F.floor((F.col("position") - 1) / slice_commits)
     nodes = materialize(
-        commits.select("repo_name", "commit_hash", "author_ts", "parents", "first_parent").withColumn(
-            "id", F.monotonically_increasing_id()
-        ),
+        placed.select("*", F.xxhash64("repo_name", sliced).alias("part"), F.monotonically_increasing_id().alias("id")).drop("position"),
         "graph-nodes",
     )
-    ids = nodes.select("repo_name", "commit_hash", "id")
-    links = nodes.select(
-        "repo_name", F.col("id").alias("child"), "first_parent", F.explode("parents").alias("parent_hash")
-    )
-    edges = links.join(
-        ids.withColumnRenamed("commit_hash", "parent_hash").withColumnRenamed("id", "parent"),
-        ["repo_name", "parent_hash"],
-    ).select(
-        "child",
-        "parent",
-        F.coalesce(F.col("parent_hash") == F.col("first_parent"), F.lit(False)).alias("is_tree"),
+    ids = nodes.select("repo_name", F.col("commit_hash").alias("parent_hash"), F.col("id").alias("parent"), F.col("part").alias("parent_part"))
+    links = (
+        nodes.select("repo_name", F.col("id").alias("child"), F.col("part").alias("child_part"), "first_parent", F.explode("parents").alias("parent_hash"))
+        .join(ids, ["repo_name", "parent_hash"])
+        .where("child != parent")
+        .select("child", "parent", "child_part", "parent_part", F.coalesce(F.col("parent_hash") == F.col("first_parent"), F.lit(False)).alias("is_tree"))
     )
-    edges = materialize(edges.where(F.col("child") != F.col("parent")), "graph-edges")
-    jumps = _jump_tables(edges.where("is_tree").select("child", "parent"))
-    return CommitGraph(nodes=nodes, edges=edges, jumps=jumps, size=nodes.count())
-
-
-def _jump_tables(tree: DataFrame) -> list[DataFrame]:
-    """Pointer-doubling tables of a forest given as (child, parent) links: level k jumps 2**k links."""
-    jump = materialize(tree.select(F.col("child").alias("node"), F.col("parent").alias("anc")), "graph-jump")
-    jumps: list[DataFrame] = []
-    while not jump.isEmpty():
-        if len(jumps) >= MAX_LEVELS:
-            raise RuntimeError("parent chains do not end; the history contains a cycle")
-        jumps.append(jump)
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = materialize(
-            a.join(b, F.col("a.anc") == F.col("b.node")).select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc")),
-            "graph-jump",
-        )
-    return jumps
-
-
-def _climb(ids: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """(id, tree_root, tree_depth) by binary lifting: from the highest level down, jump whenever possible."""
-    state = ids.select("id", F.col("id").alias("cur"), F.lit(0).cast("bigint").alias("depth"))
-    for level in reversed(range(len(jumps))):
-        state = state.join(jumps[level], F.col("cur") == F.col("node"), "left").select(
-            "id",
-            F.coalesce("anc", "cur").alias("cur"),
-            (F.col("depth") + F.when(F.col("anc").isNotNull(), F.lit(1 << level)).otherwise(0)).alias("depth"),
-        )
-    state = materialize(state, "tree-climb")
-    return state.select("id", F.col("cur").alias("tree_root"), F.col("depth").alias("tree_depth"))
+    links = materialize(links, "graph-links")
+    inside = links.where("child_part = parent_part").select(F.col("child_part").alias("part"), "child", "parent", "is_tree")
+    ordered = materialize(inside.groupBy("part").applyInPandas(_in_ancestry_order, ORDERED_LINKS), "graph-order")
+    crossing = links.where("child_part != parent_part")
+    return CommitGraph(nodes.drop("parents", "first_parent"), ordered, crossing, is_sliced=not crossing.isEmpty())

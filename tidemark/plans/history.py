@@ -66,6 +66,11 @@ class History:
     def graph(self) -> CommitGraph:
         return build_graph(self.commits)
 
+    @cached_property
+    def fleet_graph(self) -> CommitGraph:
+        """Graph of the repositories that keep one long-lived branch per customer site."""
+        return build_graph(materialize(collapse_commits(self.table("fleet_commits")), "fleet-commits"))
+
     @cached_property
     def roots(self) -> DataFrame:
         return materialize(root_priority(self.refs, self.commit_log), "roots")

@@ -126,6 +126,18 @@ def branch_ahead_behind(spark: SparkSession, folder: str) -> DataFrame:
     return attr.branch_ahead_behind(h.graph, h.refs)
 
 
+def branch_ahead_behind_large(spark: SparkSession, folder: str) -> DataFrame:
+    """Ahead and behind counts of every customer branch, thousands in a repository."""
+    h = History.open(spark, folder)
+    return attr.branch_ahead_behind(h.fleet_graph, h.table("fleet_refs"))
+
+
+def branch_release_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest release in every customer branch, and how many it lacks."""
+    h = History.open(spark, folder)
+    return attr.branch_release_level(h.fleet_graph, h.table("fleet_refs"))
+
+
 def release_changelog(spark: SparkSession, folder: str) -> DataFrame:
     h = History.open(spark, folder)
     return attr.release_changelog(h.graph, h.roots)

@@ -73,6 +73,8 @@ INPUT_SCHEMAS = {
     "stored_snapshots": SNAPSHOTS,
     "stored_branches": BRANCHES,
     "stored_releases": RELEASES,
+    "fleet_commits": COMMIT_LOG,
+    "fleet_refs": REFS,
 }
 
 STORED_SCHEMAS = {
