@@ -118,12 +118,12 @@ def _main_heads(refs: DataFrame) -> DataFrame:
     )
 
 
-def _bit_set(bit: str) -> Column:
+def bit_set(bit: str) -> Column:
     """Binary with only this bit set, lowest byte first."""
     return F.expr(f"unhex(concat(repeat('00', cast({bit} div 8 as int)), lpad(hex(shiftleft(1, cast({bit} % 8 as int))), 2, '0')))")
 
 
-def _members(rows: DataFrame) -> DataFrame:
+def set_members(rows: DataFrame) -> DataFrame:
     """Number the rows of each repository's sets, in the order of their rank (1, 2, ...), over walks of WALK_BITS bits."""
     place = F.col("rank") - 1
     return rows.withColumn("walk", F.floor(place / (WALK_BITS - 1))).withColumn("bit", place % (WALK_BITS - 1) + 1)
@@ -153,7 +153,7 @@ def _reached_by_member(graph: CommitGraph, seeds: DataFrame) -> DataFrame:
     number. Commits with the same set are counted together before the bits are
     told apart, so no row is made for a pair of member and commit.
     """
-    reached = graph.spread(graph.seeds(seeds.select("repo_name", "commit_hash", "walk", _bit_set("bit").alias("label"))), "union")
+    reached = graph.spread(graph.seeds(seeds.select("repo_name", "commit_hash", "walk", bit_set("bit").alias("label"))), "union")
     alike = reached.join(graph.nodes.select("id", "repo_name"), "id").groupBy("repo_name", "walk", "label").agg(F.count("*").alias("commits"))
     sums = alike.mapInPandas(_count_members, "repo_name string, walk long, bit long, commits long, with_first long, with_previous long")
     return sums.groupBy("repo_name", "walk", "bit").agg(*[F.sum(c).alias(c) for c in ("commits", "with_first", "with_previous")])
@@ -167,7 +167,7 @@ def branch_ahead_behind(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     """
     mains = _main_heads(refs)
     others = _branch_heads(refs).join(mains, "repo_name").where(F.col("ref_name") != F.col("main_name"))
-    branches = materialize(_members(ordered_rank(others, ["repo_name"], ["ref_name"], "rank")), "branch-bits")
+    branches = materialize(set_members(ordered_rank(others, ["repo_name"], ["ref_name"], "rank")), "branch-bits")
     with_main = branches.select("repo_name", "main_commit", "walk").distinct()
     seeds = branches.select("repo_name", "commit_hash", "walk", "bit").union(with_main.select("repo_name", "main_commit", "walk", F.lit(0).cast("long")))
     reached = materialize(_reached_by_member(graph, seeds), "branch-reach")
@@ -219,7 +219,7 @@ def release_changelog(graph: CommitGraph, roots: DataFrame) -> DataFrame:
     Releases are packed into sets of bits in root order, each set starting with
     the last release of the one before, so that neighbours always meet.
     """
-    releases = _members(roots.where("is_release").select("repo_name", "root_name", "commit_hash", F.col("root_rank").alias("rank")))
+    releases = set_members(roots.where("is_release").select("repo_name", "root_name", "commit_hash", F.col("root_rank").alias("rank")))
     releases = materialize(releases, "release-bits")
     carried = releases.where(F.col("bit") == WALK_BITS - 1).select("repo_name", "commit_hash", F.col("walk") + 1, F.lit(0).cast("long"))
     reached = _reached_by_member(graph, releases.select("repo_name", "commit_hash", "walk", "bit").union(carried))

@@ -13,8 +13,10 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.operators import attribution as attr
+from tidemark.operators import branch_history as bh
 from tidemark.operators import commits as cm
 from tidemark.operators import models as md
+from tidemark.operators import push_feed as pf
 from tidemark.operators import refs as rf
 from tidemark.operators import reports as rp
 from tidemark.operators import similarity as sm
@@ -291,6 +293,36 @@ def _store(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     return ps.read_tables(spark, target)[name]
 
 
+def kpi_history_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery figures of every stored snapshot, from its branches and the releases made until then."""
+    h = History.open(spark, folder)
+    releases = tb.upsert_releases(h.table("stored_releases"), tb.release_rows(h.refs, h.commit_log))
+    return bh.kpi_history_by_snapshot(h.graph, h.table("stored_snapshots"), h.table("stored_branches"), releases)
+
+
+def compact_branch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the branch history as intervals, and the rows that name no snapshot as they are; return the intervals."""
+    h = History.open(spark, folder)
+    snapshots, branches = h.table("stored_snapshots"), h.table("stored_branches")
+    materialize(bh.rows_without_snapshot(snapshots, branches), "branch-rows-apart")
+    return materialize(bh.branch_intervals(snapshots, branches), "branch-intervals")
+
+
+def push_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return pf.push_lead_times(h.graph, h.table("ref_updates"))
+
+
+def refresh_from_push_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored branches, releases and attribution up to date from the push feed, and report each repository."""
+    h = History.open(spark, folder)
+    snapshots, releases, feed = h.table("stored_snapshots"), h.table("stored_releases"), h.table("ref_updates")
+    refs = materialize(pf.apply_push_feed(snapshots, h.table("stored_branches"), releases, feed), "refreshed-refs")
+    attribution = materialize(attr.commit_attribution(h.graph, rf.root_priority(refs, h.commit_log)), "refreshed-attribution")
+    repositories = snapshots.select("repo_name").union(releases.select("repo_name")).union(feed.select("repo_name"))
+    return pf.delivery_state(repositories, refs, attribution)
+
+
 def upsert_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Store the known repository names together with the registered ones."""
     h = History.open(spark, folder)
