@@ -7,7 +7,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.llm import lexical_search, pieces, queries, turn_repair
 
@@ -194,9 +193,10 @@ def test_long_texts_without_spaces(models):
         assert ids.tolist() == library.encode(text)
 
 
-def test_encoded_columns(spark):
-    texts = [(1, "Round trip, größer.\n"), (2, None), (3, "")]
-    rows = spark.createDataFrame(texts, "doc_id long, text string")
-    encoded = rows.select("doc_id", pieces.encode_text(F.col("text"), PIECE_FILE).alias("ids"))
-    got = {r.doc_id: (len(r.ids), r.back) for r in encoded.withColumn("back", pieces.decode_ids(F.col("ids"), PIECE_FILE)).collect()}
-    assert got[1][1] == texts[0][1] and got[2] == got[3] == (0, "")
+def test_encoded_documents(spark):
+    texts = [(1, "Round trip, größer.\n"), (2, None), (3, ""), (3, " two  spaces"), (None, "▁")]
+    rows = spark.createDataFrame([(*t, 0) for t in texts], "doc_id long, text string, ids int")
+    got = pieces.encode_documents(rows, PIECE_FILE, with_decoded=True, rows_at_once=2).collect()
+    assert sorted((str(r.doc_id), r.decoded) for r in got) == sorted((str(i), (t or "").replace("▁", " ")) for i, t in texts)
+    assert {r.doc_id: len(r.ids) for r in got}[2] == 0
+    assert pieces.encode_documents(rows.limit(0), PIECE_FILE).collect() == []

@@ -13,12 +13,13 @@ Null texts count as empty and have no ids; repeated rows are encoded each.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
@@ -42,7 +43,7 @@ class Edges(NamedTuple):
 class PieceModel:
     """Pieces and scores of a BPE model file with byte fallback and without text normalisation."""
 
-    def __init__(self, model_file: str, remembered_chars: int = 8_000_000):
+    def __init__(self, model_file: str, remembered_chars: int = 3_000_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -71,7 +72,7 @@ class PieceModel:
         self.runs = re.compile(r"[\s\S]+" if crossing else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.room, self.known = remembered_chars, {}
         self.left = self.room
-        self.stay_apart = lru_cache(maxsize=300_000)(self._stay_apart)
+        self.stay_apart = lru_cache(maxsize=100_000)(self._stay_apart)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, with the space that the model puts before it."""
@@ -191,23 +192,26 @@ def shared_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def encode_text(text: Column, model_file: str) -> Column:
-    """Ids of each text as an array; the model file must lie at this path on every machine."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        model = shared_model(model_file)
-        return pd.Series([model.encode(t or "") for t in texts], dtype=object)
-
-    return encode(text.cast("string"))
+def encode_documents(docs: DataFrame, model_file: str, with_decoded: bool = False, rows_at_once: int = 200) -> DataFrame:
+    """``docs`` (doc_id, text) as doc_id and ids, on request with the text decoded from them.
 
+    Texts go through a worker ``rows_at_once`` at a time, so that its memory
+    doesn't follow the size of Spark's batches. The model file must lie at this
+    path on every machine.
+    """
+    columns = ["doc_id", "ids", *["decoded"] * with_decoded]
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * with_decoded
 
-def decode_ids(ids: Column, model_file: str) -> Column:
-    """Text of each array of ids; null counts as no ids."""
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared_model(model_file)
-        return pd.Series([model.decode(np.array([] if r is None else r, dtype=np.int32)) for r in rows], dtype=object)
-
-    return decode(ids)
+        for batch in batches:
+            for first in range(0, len(batch), rows_at_once):
+                part = batch.slice(first, rows_at_once)
+                ids = [model.encode(text or "") for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                out = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+                if with_decoded:
+                    out.append(pa.array(map(model.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(out, columns)
+
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, schema)

@@ -150,12 +150,12 @@ def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of the SentencePiece ids of each document, and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES)
-    encoded = table(spark, folder, "documents").select("doc_id", pieces.encode_text(F.col("text"), path).alias("ids"))
+    encoded = pieces.encode_documents(table(spark, folder, "documents"), path, with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _digest(pieces.decode_ids(F.col("ids"), path)).alias("decoded_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
