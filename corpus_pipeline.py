@@ -16,8 +16,11 @@ from tidemark.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier finds poor or toxic."""
-    models = cotraining.fit_quality(docs, table(spark, folder, "labels"))
+    """Drop documents that the quality classifier finds poor or toxic; without labels it can't tell, which is an error."""
+    labels = table(spark, folder, "labels")
+    if labels.isEmpty():
+        raise ValueError("the quality classifier needs labelled documents, and the labels table is empty")
+    models = cotraining.fit_quality(docs, labels)
     scores = cotraining.score_quality(models, *[F.col(c) for c in ("text", *cotraining.METADATA)])
     return docs.select(F.struct("*").alias("row"), scores.alias("scores")).where("scores.kept").select("row.*")
 
@@ -34,16 +37,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents that hold a passage of a benchmark item."""
     keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
     leaks = decontamination.contaminated(keyed, table(spark, folder, "benchmark"), key="key").select("key").distinct()
-    return keyed.join(leaks, "key", "left_anti").select("row.*")
+    # Stored first, so that their measured size decides how the texts meet them.
+    return keyed.join(materialize(leaks, "leaks"), "key", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mark; no document goes."""
     found = secrets.find_secrets(docs.select("text", F.struct("*").alias("row")))
-    clean = secrets.redact(F.col("text").cast("string"), F.col("secret_spans"))
-    return found.select("row.*", clean.alias("_clean")).withColumns(
-        {"text": F.col("_clean"), "n_chars": F.char_length("_clean").cast(docs.schema["n_chars"].dataType)}
-    ).select(*docs.columns)
+    clean = found.select("row", secrets.redact(F.col("text").cast("string"), F.col("secret_spans")).alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.char_length("clean").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ votes for one of the two.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -21,7 +20,6 @@ from tidemark.llm.linear import fit_svm, sigmoid
 
 TRIGRAMS = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ISO 639-1 codes by language family; a code not listed forms a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
@@ -52,7 +50,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score; ``und`` and 0 for a text without a letter."""
-        if not text or not LETTER.search(text) or not self.families:
+        if not text or not any(map(str.isalpha, text)) or not self.families:
             return UNKNOWN, 0.0
         vector = np.append(trigram_vector(text), np.float32(1))
         family, sure = _best(self.families, vector)
