@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import golden_frames
 from tidemark.operators import tables as tb
@@ -49,6 +51,34 @@ def test_cascade_applies_requests_in_order(spark):
         tb.resolve_repo_changes(clash, snaps)
 
 
+def test_random_renames_equal_sequential_application(spark):
+    rng = random.Random(5)
+    outcomes = set()
+    for _ in range(14):
+        names = [f"n{i}" for i in range(9)]
+        live = {n: n for n in rng.sample(names, 3)}
+        requests = [(rng.choice(names), rng.choice([*names, None]), T + dt.timedelta(days=i)) for i in range(rng.randrange(1, 14))]
+        existing = spark.createDataFrame([(n,) for n in live], "repo_name string")
+        want, conflict = dict(live), False
+        for old, new, _ in requests:
+            if old in want and old != new:
+                conflict = conflict or new in want
+                origin = want.pop(old)
+                if new is not None:
+                    want[new] = origin
+        frame = spark.createDataFrame(requests, REPO_CHANGES)
+        outcomes.add(conflict)
+        if conflict:
+            with pytest.raises(tb.RenameConflictError):
+                tb.resolve_repo_changes(frame, existing)
+            continue
+        mapping = tb.resolve_repo_changes(frame, existing)
+        table = existing.withColumn("x", F.lit(1))
+        got = tb.cascade_repo_changes(mapping, {"t": table})["t"]
+        assert sorted(r.repo_name for r in got.collect()) == sorted(want)
+    assert outcomes == {True, False}
+
+
 def _counts(spark, target):
     return {name: df.count() for name, df in ps.read_tables(spark, target).items()}
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import (
@@ -22,6 +22,7 @@ from tidemark.functions.expressions import (
 from tidemark.operators.commits import missing_parents
 from tidemark.operators.ranking import ordered_rank
 from tidemark.operators.refs import commit_times, release_tags
+from tidemark.session import materialize
 
 RELEASE_KEY = ["repo_name", "release_name"]
 
@@ -122,31 +123,37 @@ def resolve_repo_changes(changes: DataFrame, existing: DataFrame) -> DataFrame:
     """Turn ordered rename and delete requests into a mapping (repo_name, new_name or null for deleted).
 
     Identical requests count once; requests apply in (requested_at, repo_name)
-    order. The request list is a short control table: it, and the existence
-    flags of the names it mentions, are brought to the driver to apply the
-    requests in order; the repository rows never are.
+    order. Whoever holds a name is next touched by the first later request that
+    mentions the name, so every request points to at most one other. The pointers
+    are followed by doubling, in as many joins as the longest chain of renames
+    has binary digits. A request at which two repositories meet is a conflict.
     """
-    requests = changes.select("repo_name", "new_name", "requested_at").distinct()
-    mentioned = requests.select("repo_name").unionByName(
-        requests.where(F.col("new_name").isNotNull()).select(F.col("new_name").alias("repo_name"))
-    ).distinct()
-    present = {r["repo_name"] for r in existing.select("repo_name").distinct().join(mentioned, "repo_name", "left_semi").collect()}
-    ordered = sorted(requests.collect(), key=lambda r: (r["requested_at"], r["repo_name"], r["new_name"] or ""))
-    current = {name: name for name in present}  # live name -> original name
-    for req in ordered:
-        old, new = req["repo_name"], req["new_name"]
-        if old not in current:
-            continue
-        origin = current.pop(old)
-        if new is None:
-            continue
-        if new in current:
-            raise RenameConflictError(f"cannot rename {old!r} to {new!r}: that repository has rows")
-        current[new] = origin
-    final = {origin: live for live, origin in current.items()}
-    rows = [(name, final.get(name)) for name in sorted(present)]
-    spark = changes.sparkSession
-    return spark.createDataFrame(rows, "repo_name string, new_name string")
+    requests = changes.select("repo_name", "new_name", "requested_at").distinct().where(~F.col("repo_name").eqNullSafe(F.col("new_name")))
+    requests = materialize(
+        requests.orderBy("requested_at", "repo_name", "new_name").select("repo_name", "new_name", F.monotonically_increasing_id().alias("request")), "requests"
+    )
+    mentions = (
+        requests.select(F.col("repo_name").alias("name"), "request", F.lit(False).alias("holds"))
+        .union(requests.where("new_name is not null").select("new_name", "request", F.lit(True)))
+        .union(existing.select("repo_name", F.lit(-1).cast("long"), F.lit(True)).distinct())
+        .withColumn("next", F.lead("request").over(Window.partitionBy("name").orderBy("request")))
+    )
+    steps = materialize(mentions.where("holds and next is not null").select("name", "request", "next"), "request-steps")
+    starts = steps.where("request = -1").select("name", F.col("next").alias("at"))
+    jumps = [steps.where("request >= 0").select(F.col("request").alias("node"), F.col("next").alias("onto"))]
+    while not jumps[-1].isEmpty():
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        twice = a.join(b, F.col("a.onto") == F.col("b.node")).select(F.col("a.node").alias("node"), F.col("b.onto").alias("onto"))
+        jumps.append(materialize(twice, "request-jumps"))
+    ends, reached = starts, starts.select("at")
+    for jump in reversed(jumps[:-1]):
+        ends = ends.join(jump, F.col("at") == F.col("node"), "left").select("name", F.coalesce("onto", "at").alias("at"))
+        reached = reached.union(reached.join(jump, F.col("at") == F.col("node")).select("onto")).distinct()
+    live = starts.select("at").union(reached.distinct().join(jumps[0], F.col("at") == F.col("node")).select("onto"))
+    clash = live.groupBy("at").count().where("count > 1").join(requests, F.col("at") == F.col("request")).orderBy("request").first()
+    if clash:
+        raise RenameConflictError(f"cannot rename {clash['repo_name']!r} to {clash['new_name']!r}: that repository has rows")
+    return ends.join(requests, F.col("at") == F.col("request")).select(F.col("name").alias("repo_name"), "new_name")
 
 
 def cascade_repo_changes(mapping: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

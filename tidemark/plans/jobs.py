@@ -428,6 +428,10 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_repo_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store snapshots, branches and releases anew after the requested renames and deletions, and count their rows.
+
+    The three tables are one run of the store: readers see all of them changed, or none.
+    """
     h = History.open(spark, folder)
     tables = {
         "snapshots": h.table("stored_snapshots"),
@@ -438,9 +442,11 @@ def cascade_repo_changes(spark: SparkSession, folder: str) -> DataFrame:
         tables["releases"].select("repo_name")
     )
     mapping = tb.resolve_repo_changes(h.table("repo_changes"), existing)
-    changed = tb.cascade_repo_changes(mapping, tables)
+    target = scratch_folder(spark, "renamed")
+    ps.write_tables(tb.cascade_repo_changes(materialize(mapping, "renames"), tables), target)
+    stored = ps.read_tables(spark, target)
     out = None
-    for name, df in changed.items():
+    for name, df in ((name, stored[name]) for name in tables):
         part = df.groupBy("repo_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("table_name"), "repo_name", "rows"
         )
