@@ -140,3 +140,24 @@ def test_push_feed_refreshes_refs(given, spark):
     for events in (feed, feed.union(feed).orderBy("new_id")):
         refs = pf.apply_push_feed(snapshots, branches, releases, events)
         assert {(r.repo_name, r.ref_name): r.object_id for r in refs.collect()} == want
+
+
+def test_push_feed_audit(given, spark):
+    events = sorted({e[:6] for e in given.events}, key=lambda e: (e[1], e[2], e[5], e[0], e[4], e[3]))
+    want, last = {}, {}
+    for event in events:
+        _, repo, ref, old, new, _ = event
+        gap = last.get((repo, ref), old) != old
+        last[repo, ref] = new
+        dropped = None
+        if old == ZERO or new == ZERO:
+            change = "created" if old == ZERO else "deleted"
+        elif (repo, old) not in given.parents or (repo, new) not in given.parents:
+            change = "unknown"
+        else:
+            dropped = len(given.reach(repo, old) - given.reach(repo, new))
+            change = "forward" if old in given.reach(repo, new) else "rewritten"
+        want[event] = (change, dropped, gap)
+    got = pf.push_feed_audit(given.graph, given.frame(spark, "events", schemas.REF_UPDATES)).collect()
+    assert {tuple(r[:6]): tuple(r[6:]) for r in got} == want and len(got) == len(want)
+    assert {change for change, *_ in want.values()} >= {"created", "deleted", "forward", "rewritten"}

@@ -195,3 +195,37 @@ def test_more_branches_and_releases_than_one_set_holds(spark, monkeypatch):
         for _, name, commit in releases:
             assert got[repo, name] == len(reach[repo, commit] - before)
             before = reach[repo, commit]
+
+
+def test_rollout_counts_the_branches_with_each_commit(spark):
+    commits, refs = random_history(5, repos=3)
+    refs += [("r0", "refs/heads/twin", refs[0][2], None), ("r0", "refs/heads/lost", "absent", None)]
+    graph = build_graph(collapse_commits(spark.createDataFrame(commits, COMMIT_LOG)), slice_commits=15)
+    heads = [(r, _ancestors(commits, r, c)) for r, name, c, _ in refs if name.startswith("refs/heads/")]
+    want = {}
+    for repo, commit, *_ in commits:
+        own = [commit in reached for r, reached in heads if r == repo]
+        want[repo, commit] = (sum(own), len(own) - sum(own))
+    got = attr.change_rollout(graph, spark.createDataFrame(refs, REFS)).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
+
+
+def test_packages_count_commits_apart(spark):
+    """Each package alone, walked release by release, gives the rows it has beside the others."""
+    import math
+    from datetime import timedelta
+
+    commits, _ = random_history(9, repos=2)
+    names = ["@acme/ledger@1.0", "@acme/ledger@1.1", "@acme/ledger@0.9", "core@2", "core@3", "@1.0"]
+    refs = [(repo, f"refs/tags/{name}", f"c{(7 * i + k) % 40}", None) for k, repo in enumerate(["r0", "r1"]) for i, name in enumerate(names)]
+    log = spark.createDataFrame(commits, COMMIT_LOG)
+    times = {(r, h): t + timedelta(seconds=30) for r, h, t, _ in commits}
+    want, taken = {}, set()
+    for repo, tag, commit, _ in sorted(refs, key=lambda r: (times[r[0], r[2]], r[1])):
+        package = tag.removeprefix("refs/tags/").rpartition("@")[0]
+        won = {c for c in _ancestors(commits, repo, commit) if (repo, package, c) not in taken}
+        taken |= {(repo, package, c) for c in won}
+        days = [(times[repo, commit].date() - times[repo, c].date()).days for c in won]
+        want[repo, tag] = (package, len(won), math.trunc(sum(days) / len(days)) if days else None)
+    got = attr.package_lead_times(build_graph(collapse_commits(log)), root_priority(spark.createDataFrame(refs, REFS), log)).collect()
+    assert {(r.repo_name, r.release_name): (r.package, r.commit_count, r.average_lead_time) for r in got} == want

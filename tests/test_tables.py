@@ -161,3 +161,38 @@ def test_large_repository_is_written_by_several_tasks(spark):
         spark.conf.set(size, before)
     stored = ps.read_tables(spark, target)["snapshots"]
     assert stored.count() == 100_000 and len(stored.inputFiles()) > 1
+
+
+def _bytes_of_last_run(target):
+    run = max(os.scandir(os.path.join(target, "runs")), key=lambda entry: entry.name).path
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(run) for name in names)
+
+
+def test_small_writes_onto_a_large_table_stay_small(spark):
+    target = tempfile.mkdtemp(prefix="tidemark-append-")
+    rows = spark.range(200_000).selectExpr("'big' repo_name", "id snapshot_id", "timestamp_ntz'2024-01-01' snapshot_timestamp")
+    ps.write_tables({"snapshots": rows}, target)
+    whole = _bytes_of_last_run(target)
+    ps.append_rows(_snapshots(spark, ("big", -1), ("small", 1)), target)
+    assert _bytes_of_last_run(target) < whole / 50
+    ps.write_tables({"snapshots": _snapshots(spark, ("small", 2))["snapshots"]}, target)
+    assert _bytes_of_last_run(target) < whole / 50
+    stored = ps.read_tables(spark, target)["snapshots"]
+    assert stored.count() == 200_002
+    assert [r.snapshot_id for r in stored.where("repo_name = 'small'").collect()] == [2]
+
+
+def test_many_small_writes_are_put_together(spark, monkeypatch):
+    monkeypatch.setattr(ps, "MAX_LAYERS", 3)
+    target = tempfile.mkdtemp(prefix="tidemark-layers-")
+    for number in range(7):
+        write = ps.append_rows if number % 2 else ps.write_tables
+        write({"snapshots": _snapshots(spark, ("a", number))["snapshots"]}, target)
+    assert _stored(spark, target) == [("a", 6)]
+    ps.append_rows({"snapshots": _snapshots(spark, ("a", 7), ("b", 8))["snapshots"]}, target)
+    assert _stored(spark, target) == [("a", 6), ("a", 7), ("b", 8)]
+
+
+def test_two_runs_never_share_a_number(spark):
+    target = tempfile.mkdtemp(prefix="tidemark-number-")
+    assert len({ps.begin_run(spark, target) for _ in range(3)}) == 3

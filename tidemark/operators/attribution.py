@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tidemark.functions.expressions import BRANCH_PREFIX, is_branch, is_release, ref_commit, round_to_minute
+from tidemark.functions.expressions import BRANCH_PREFIX, TAG_PREFIX, is_branch, is_release, ref_commit, round_to_minute, truncated_mean
 from tidemark.operators.graph import CommitGraph
 from tidemark.operators.ranking import ordered_rank
 from tidemark.session import materialize
@@ -146,7 +147,7 @@ def _count_members(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"repo_name": repo, "walk": walk, "bit": found, "commits": total[0, found], "with_first": total[1, found], "with_previous": total[2, found]})
 
 
-def _reached_by_member(graph: CommitGraph, seeds: DataFrame) -> DataFrame:
+def reached_by_member(graph: CommitGraph, seeds: DataFrame) -> DataFrame:
     """Commits that each member of a repository's sets reaches: repo_name, walk, bit and three counts.
 
     One walk carries the heads of up to WALK_BITS - 1 members as the bits of a
@@ -170,7 +171,7 @@ def branch_ahead_behind(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     branches = materialize(set_members(ordered_rank(others, ["repo_name"], ["ref_name"], "rank")), "branch-bits")
     with_main = branches.select("repo_name", "main_commit", "walk").distinct()
     seeds = branches.select("repo_name", "commit_hash", "walk", "bit").union(with_main.select("repo_name", "main_commit", "walk", F.lit(0).cast("long")))
-    reached = materialize(_reached_by_member(graph, seeds), "branch-reach")
+    reached = materialize(reached_by_member(graph, seeds), "branch-reach")
     main = reached.where("bit = 0").select("repo_name", "walk", F.col("commits").alias("main_commits"))
     return (
         branches.join(reached, ["repo_name", "walk", "bit"], "left")
@@ -213,6 +214,62 @@ def branch_release_level(graph: CommitGraph, refs: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(LongType())
+def _set_size(labels: pd.Series) -> pd.Series:
+    return labels.map(lambda label: int.from_bytes(label, "little").bit_count())
+
+
+def change_rollout(graph: CommitGraph, refs: DataFrame) -> DataFrame:
+    """For every commit of the log, the branches of its repository that contain it and those that lack it.
+
+    Each branch counts, also several on one commit. A branch whose commit is
+    absent from the log contains nothing.
+    """
+    heads = _branch_heads(refs)
+    branches = materialize(set_members(ordered_rank(heads, ["repo_name"], ["ref_name"], "rank")), "rollout-bits")
+    reached = graph.spread(graph.seeds(branches.select("repo_name", "commit_hash", "walk", bit_set("bit").alias("label"))), "union")
+    held = reached.groupBy("id").agg(F.sum(_set_size("label")).alias("branches_with"))
+    every = heads.groupBy("repo_name").agg(F.count("*").alias("branches"))
+    number = lambda name: F.coalesce(name, F.lit(0))
+    return graph.ids().join(held, "id", "left").join(every, "repo_name", "left").select(
+        "repo_name",
+        "commit_hash",
+        number("branches_with").alias("branches_with"),
+        (number("branches") - number("branches_with")).alias("branches_without"),
+    )
+
+
+def package_lead_times(graph: CommitGraph, roots: DataFrame) -> DataFrame:
+    """For each release, the commits no earlier release of its package contains, and their mean lead time in days.
+
+    The package is the part of the tag's name before its last at sign. Every
+    package is a walk of its own, so a commit counts once in each package that
+    contains it. Commits without an author time count, but have no lead time.
+    """
+    releases = roots.where("is_release").select(
+        "repo_name",
+        F.regexp_extract("root_name", f"(?s)^{TAG_PREFIX}(.*)@[^@]*$", 1).alias("package"),
+        F.col("root_name").alias("release_name"),
+        round_to_minute("author_ts").alias("release_timestamp"),
+        "commit_hash",
+        F.col("root_rank").alias("label"),
+    )
+    reached = graph.spread(graph.seeds(releases.select("repo_name", "commit_hash", F.col("package").alias("walk"), "label")))
+    day = lambda moment: F.unix_date(F.to_date(moment)).cast("long")
+    won = reached.join(graph.nodes.select("id", "repo_name", "author_ts"), "id").groupBy("repo_name", "label").agg(
+        F.count("*").alias("commits"), F.count("author_ts").alias("timed"), F.sum(day(round_to_minute("author_ts"))).alias("days")
+    )
+    waited = F.col("timed") * day(F.col("release_timestamp")) - F.col("days")
+    return releases.join(won, ["repo_name", "label"], "left").withColumn("waited", waited).select(
+        "repo_name",
+        "package",
+        "release_name",
+        "release_timestamp",
+        F.coalesce("commits", F.lit(0)).alias("commit_count"),
+        truncated_mean("waited", "timed").alias("average_lead_time"),
+    )
+
+
 def release_changelog(graph: CommitGraph, roots: DataFrame) -> DataFrame:
     """For each release, commits it contains that the release just before it (in root order) does not.
 
@@ -222,7 +279,7 @@ def release_changelog(graph: CommitGraph, roots: DataFrame) -> DataFrame:
     releases = set_members(roots.where("is_release").select("repo_name", "root_name", "commit_hash", F.col("root_rank").alias("rank")))
     releases = materialize(releases, "release-bits")
     carried = releases.where(F.col("bit") == WALK_BITS - 1).select("repo_name", "commit_hash", F.col("walk") + 1, F.lit(0).cast("long"))
-    reached = _reached_by_member(graph, releases.select("repo_name", "commit_hash", "walk", "bit").union(carried))
+    reached = reached_by_member(graph, releases.select("repo_name", "commit_hash", "walk", "bit").union(carried))
     previous = releases.select("repo_name", (F.col("rank") + 1).alias("rank"), F.col("root_name").alias("previous_release"))
     return (
         releases.join(reached, ["repo_name", "walk", "bit"], "left")

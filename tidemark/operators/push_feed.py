@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import ZERO_ID, is_branch, is_release
+from tidemark.operators.attribution import WALK_BITS, reached_by_member
 from tidemark.operators.graph import CommitGraph
+from tidemark.operators.ranking import ordered_rank
+from tidemark.session import materialize
 
 
 def distinct_events(ref_updates: DataFrame) -> DataFrame:
@@ -47,6 +50,55 @@ def push_lead_times(graph: CommitGraph, ref_updates: DataFrame) -> DataFrame:
     )
 
 
+def _dropped_commits(graph: CommitGraph, moves: DataFrame) -> DataFrame:
+    """Commits that ``old_id`` contains and ``new_id`` lacks, for each move between two commits of the log.
+
+    A set of bits carries many moves at once: the new commit of each stands just
+    before its old one, and commits are counted that have the second bit alone.
+    """
+    held = graph.ids().select("repo_name", "commit_hash")
+    moves = moves.select("repo_name", "old_id", "new_id").distinct()
+    for end in ("old_id", "new_id"):
+        moves = moves.join(held.withColumnRenamed("commit_hash", end), ["repo_name", end], "left_semi")
+    place, pairs = F.col("rank") - 1, WALK_BITS // 2
+    placed = ordered_rank(moves, ["repo_name"], ["old_id", "new_id"], "rank").select(
+        "repo_name", "old_id", "new_id", F.floor(place / pairs).alias("walk"), (2 * (place % pairs) + 1).alias("bit")
+    )
+    placed = materialize(placed, "move-bits")
+    seeds = placed.select("repo_name", F.col("old_id").alias("commit_hash"), "walk", "bit").union(
+        placed.select("repo_name", "new_id", "walk", F.col("bit") - 1)
+    )
+    return placed.join(reached_by_member(graph, seeds), ["repo_name", "walk", "bit"]).select(
+        "repo_name", "old_id", "new_id", (F.col("commits") - F.col("with_previous")).alias("dropped_commits")
+    )
+
+
+def push_feed_audit(graph: CommitGraph, ref_updates: DataFrame) -> DataFrame:
+    """What each push did to its ref, how many commits it dropped, and whether an event before it is missing.
+
+    A push is 'rewritten' when its new commit lacks something the old one had.
+    There is a gap where a ref's old commit isn't the one its previous event left.
+    """
+    events = ordered_rank(distinct_events(ref_updates), ["repo_name", "ref_name"], ["pushed_at", "event_id", "new_id", "old_id"], "rank")
+    events = materialize(events, "feed-order")
+    before = events.select("repo_name", "ref_name", (F.col("rank") + 1).alias("rank"), F.col("new_id").alias("left_at"))
+    change = (
+        F.when(F.col("old_id") == ZERO_ID, "created")
+        .when(F.col("new_id") == ZERO_ID, "deleted")
+        .when(F.col("dropped_commits").isNull(), "unknown")
+        .when(F.col("dropped_commits") == 0, "forward")
+        .otherwise("rewritten")
+    )
+    return (
+        events.join(_dropped_commits(graph, events), ["repo_name", "old_id", "new_id"], "left")
+        .join(before, ["repo_name", "ref_name", "rank"], "left")
+        .select(
+            "event_id", "repo_name", "ref_name", "old_id", "new_id", "pushed_at", change.alias("change"), "dropped_commits",
+            F.coalesce(F.col("left_at") != F.col("old_id"), F.lit(False)).alias("gap"),
+        )
+    )
+
+
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """The last snapshot of each repository, by time, then id."""
     last = F.max(F.struct("snapshot_timestamp", "snapshot_id")).alias("s")

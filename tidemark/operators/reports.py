@@ -21,9 +21,9 @@ def _zero(name: str) -> F.Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
 
 
-def with_month_spine(repos: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Each repository with every month of the report calendar (see ``functions.month_spine``)."""
-    d = F.to_date(F.lit(str(as_of)))
+def with_month_spine(repos: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each repository with every month of the report calendar (see ``functions.month_spine``); the day defaults to today."""
+    d = F.to_date(F.lit(str(as_of))) if as_of else F.current_date()
     first = F.add_months(F.trunc(d, "MM"), -12)
     last = F.add_months(F.trunc(F.date_sub(d, 1), "MM"), 1)
     return repos.select(
@@ -58,12 +58,12 @@ def _monthly(lead_or_released: DataFrame, repos: DataFrame, as_of) -> DataFrame:
     return with_month_spine(repos, as_of).join(per_month, ["repo_name", "month_start"], "left")
 
 
-def monthly_released_commits(repos: DataFrame, lead: DataFrame, as_of) -> DataFrame:
+def monthly_released_commits(repos: DataFrame, lead: DataFrame, as_of=None) -> DataFrame:
     """Released commits per repository and calendar month of the spine; 0 for empty months."""
     return _monthly(lead, repos, as_of).select("repo_name", "month_start", "month_label", _zero("commit_count"))
 
 
-def monthly_lead_time(repos: DataFrame, lead: DataFrame, as_of) -> DataFrame:
+def monthly_lead_time(repos: DataFrame, lead: DataFrame, as_of=None) -> DataFrame:
     """Truncated mean lead time per repository and calendar month of the spine; null for empty months."""
     return _monthly(lead, repos, as_of).select(
         "repo_name", "month_start", "month_label", truncated_mean("_sum", "commit_count").alias("average_lead_time")
@@ -124,6 +124,36 @@ def repo_kpi_summary(repos, snapshots, branches, commits) -> DataFrame:
     )
 
 
+def repo_snapshot_report(
+    snapshots: DataFrame, branches: DataFrame, commits: DataFrame, repo: str, snapshot_id: int | None = None, as_of=None
+) -> DataFrame:
+    """Every delivery report of one repository as rows of report, period and value.
+
+    Branches are those of ``snapshot_id``, by default the repository's largest in
+    ``snapshots``; the monthly calendar ends at ``as_of``, by default today. An
+    unknown repository or snapshot counts 0.
+    """
+    name = F.lit(repo).alias("repo_name")
+    chosen = F.max("snapshot_id") if snapshot_id is None else F.lit(snapshot_id).cast("long")
+    chosen = snapshots.where(F.col("repo_name") == repo).agg(chosen.alias("snapshot_id")).select(name, "snapshot_id")
+    own = chosen.select("repo_name")
+    commits = commits.where(F.col("repo_name") == repo)
+    lead = commit_lead_times(commits)
+
+    def rows(df: DataFrame, period: str, *reports: tuple[str, str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(r).alias("report"), F.expr(period).cast("string").alias("period"), F.col(c).alias("value")) for r, c in reports])
+        return df.select(F.inline(pairs))
+
+    same = lambda *names: [(n, n) for n in names]
+    status = branch_status_counts(chosen, branches.where(F.col("repo_name") == repo), commits)
+    return (
+        rows(status, "''", *same("active_branch_count", "inactive_branch_count"))
+        .union(rows(unreleased_commit_count(own, commits), "''", *same("unreleased_commit_count")))
+        .union(rows(lead_time_by_month(lead), "month", *same("commit_count", "average_lead_time")))
+        .union(rows(monthly_released_commits(own, lead, as_of), "month_label", ("monthly_released_commits", "commit_count")))
+    )
+
+
 def branch_heads(branches: DataFrame, attribution: DataFrame) -> DataFrame:
     """Distinct stored branch rows joined to their head commit's attribution in the same repository."""
     return (

@@ -94,6 +94,26 @@ def upsert_releases(releases: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+def release_tag_audit(releases: DataFrame, rows: DataFrame) -> DataFrame:
+    """What a merge of ``rows`` would do to each stored release, and which stored ones have lost their tag.
+
+    ``upsert_releases`` changes or inserts exactly those that are new, moved or changed.
+    """
+    side = lambda df, name: df.select(*RELEASE_KEY, F.struct("commit_hash", "object_id", "release_timestamp").alias(name))
+    stored, current = F.col("stored"), F.col("current")
+    status = (
+        F.when(current.isNull(), "deleted")
+        .when(current["release_timestamp"].isNull(), "unresolved")
+        .when(stored.isNull(), "new")
+        .when(stored["commit_hash"] != current["commit_hash"], "moved")
+        .when(stored.eqNullSafe(current), "same")
+        .otherwise("changed")
+    )
+    return side(releases, "stored").join(side(rows, "current"), RELEASE_KEY, "full_outer").select(
+        *RELEASE_KEY, stored["commit_hash"].alias("stored_commit"), current["commit_hash"].alias("current_commit"), status.alias("status")
+    )
+
+
 class DuplicateKeyError(ValueError):
     """An insert named a key that is already stored."""
 

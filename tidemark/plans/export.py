@@ -69,7 +69,7 @@ def failed_repositories(refs: DataFrame, commit_log: DataFrame, attribution: Dat
 def export_run(
     commit_log: DataFrame,
     refs: DataFrame,
-    taken_at: dt.datetime | str,
+    taken_at: dt.datetime | str | None = None,
     prior: dict[str, DataFrame] | None = None,
     commits: DataFrame | None = None,
     roots: DataFrame | None = None,
@@ -77,6 +77,7 @@ def export_run(
 ) -> ExportResult:
     """Export every repository named in ``commit_log`` or ``refs`` on top of ``prior`` (empty if None).
 
+    The snapshots are taken at ``taken_at`` (UTC), by default now.
     New snapshot ids continue after the largest stored one, in repo_name
     order; branches are appended; releases are merged by key and never
     deleted; commits and parent edges of each exported repository replace
@@ -85,6 +86,7 @@ def export_run(
     """
     spark = commit_log.sparkSession
     prior = prior or empty_state(spark)
+    taken_at = taken_at or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     if commits is None:
         commits = materialize(collapse_commits(commit_log), "export-commits")
     if roots is None:

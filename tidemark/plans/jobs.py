@@ -140,6 +140,17 @@ def branch_release_level(spark: SparkSession, folder: str) -> DataFrame:
     return attr.branch_release_level(h.fleet_graph, h.table("fleet_refs"))
 
 
+def change_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customer branches contain each commit, and how many lack it."""
+    h = History.open(spark, folder)
+    return attr.change_rollout(h.fleet_graph, h.table("fleet_refs"))
+
+
+def package_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return attr.package_lead_times(h.graph, h.roots)
+
+
 def release_changelog(spark: SparkSession, folder: str) -> DataFrame:
     h = History.open(spark, folder)
     return attr.release_changelog(h.graph, h.roots)
@@ -286,10 +297,21 @@ def unreleased_commit_count(spark: SparkSession, folder: str) -> DataFrame:
     return rp.unreleased_commit_count(st["repos"], st["commits"])
 
 
-def _store(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Write the next version of a stored table and read it back."""
+def repo_snapshot_report(
+    spark: SparkSession, folder: str, repo: str = "core/monorepo", snapshot_id: int | None = None, as_of: str = "2026-10-01"
+) -> DataFrame:
+    """Every delivery report of one repository, snapshot and day, over the tables as they are after the export."""
+    h = History.open(spark, folder)
+    st = h.stored_export.state
+    return rp.repo_snapshot_report(h.table("stored_snapshots"), st["branches"], st["commits"], repo, snapshot_id, as_of)
+
+
+def _store(spark: SparkSession, name: str, rows: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Write the next version of a stored table, append the ``added`` rows, and read it back."""
     target = scratch_folder(spark, f"stored-{name}")
     ps.write_tables({name: rows}, target)
+    if added is not None:
+        ps.append_rows({name: added}, target)
     return ps.read_tables(spark, target)[name]
 
 
@@ -313,6 +335,11 @@ def push_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     return pf.push_lead_times(h.graph, h.table("ref_updates"))
 
 
+def push_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    h = History.open(spark, folder)
+    return pf.push_feed_audit(h.graph, h.table("ref_updates"))
+
+
 def refresh_from_push_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored branches, releases and attribution up to date from the push feed, and report each repository."""
     h = History.open(spark, folder)
@@ -335,7 +362,7 @@ def create_snapshots(spark: SparkSession, folder: str, taken_at: str = LISTING_T
     h = History.open(spark, folder)
     earlier = h.table("stored_snapshots")
     new = materialize(tb.create_snapshots(earlier, h.refs.select("repo_name"), taken_at), "new-snapshots")
-    stored = _store(spark, "snapshots", earlier.unionByName(new))
+    stored = _store(spark, "snapshots", earlier, new)
     return stored.join(new.select("snapshot_id"), "snapshot_id", "left_semi").select(*new.columns)
 
 
@@ -348,7 +375,7 @@ def branch_rows(spark: SparkSession, folder: str, taken_at: str = LISTING_TAKEN_
 def append_branches(spark: SparkSession, folder: str, taken_at: str = LISTING_TAKEN_AT) -> DataFrame:
     """Store the earlier branch rows and those of the new snapshots."""
     h = History.open(spark, folder)
-    return _store(spark, "branches", tb.append_branches(h.table("stored_branches"), branch_rows(spark, folder, taken_at)))
+    return _store(spark, "branches", h.table("stored_branches"), branch_rows(spark, folder, taken_at))
 
 
 def release_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +389,12 @@ def upsert_releases(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "releases", tb.upsert_releases(h.table("stored_releases"), tb.release_rows(h.refs, h.commit_log)))
 
 
+def release_tag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the stored releases differ from the current tags, before a merge overwrites them."""
+    h = History.open(spark, folder)
+    return tb.release_tag_audit(h.table("stored_releases"), tb.release_rows(h.refs, h.commit_log))
+
+
 def insert_releases(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the releases whose key is not stored yet (a plain insert of those rows cannot clash)."""
     h = History.open(spark, folder)
