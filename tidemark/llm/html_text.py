@@ -1,11 +1,18 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that each block of a page becomes a line, and elements
-that are boilerplate by tag or name are left out. Where a page marks its
-article, that is the text, links and all. Elsewhere the lengths of the lines
-outside links are summed over a sliding window. Main text begins where the sum
-surges and ends where it dives, by thresholds from the page's own sums; short
-lines stay if they are headings or prose that adjoins it.
+that are boilerplate by tag or name are left out. The lengths of the lines are
+summed over a sliding window. Main text begins where the sum surges and ends
+where it dives, by thresholds from the page's own sums.
+
+Marks and names are further signals. Where a page marks articles, only their
+lines count, and an article with main text in it stays whole, links and all.
+Elsewhere text in links has no length, and short lines stay if they are headings
+or prose that adjoins main text.
+
+Null and empty pages, and pages without text, give an empty text. Each page is
+read on its own and whole, in memory that grows with it; equal pages give equal
+texts.
 """
 
 from __future__ import annotations
@@ -60,11 +67,11 @@ def _telling_words(tag: str, attrs: list) -> set[str]:
 
 
 class _Line(NamedTuple):
-    """A line, its length outside links, whether it is in an article, and where it stands."""
+    """A line, its length outside links, the outermost article around it (0: none), and where it stands."""
 
     text: str
     free: int
-    inside: bool
+    inside: int
     tag: str
     container: int
 
@@ -84,7 +91,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.pieces: list[list[tuple[str, bool, tuple[_Suspect, ...]]]] = []
-        self.places: list[tuple[bool, str, int]] = []
+        self.places: list[tuple[int, str, int]] = []
         self.open: list[tuple[str, bool, bool]] = []
         self.blocks: list[tuple[str, int, int]] = [("body", 0, 0)]
         self.n_blocks = 0
@@ -92,13 +99,14 @@ class _Lines(HTMLParser):
         self.page = _Suspect(False)
         self.hidden = 0
         self.articles = 0
+        self.article = 0
         self.links = 0
         self.parts: list[tuple[str, bool, tuple[_Suspect, ...]]] = []
 
     def end_line(self) -> None:
         if self.parts:
             self.pieces.append(self.parts)
-            self.places.append((self.articles > 0, *self.blocks[-1][:2]))
+            self.places.append((self.article if self.articles else 0, *self.blocks[-1][:2]))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -115,6 +123,7 @@ class _Lines(HTMLParser):
         if suspect:
             self.suspects += (_Suspect(beside or bool(told & COMMENTS)),)
         if tag in ARTICLE:
+            self.article += not self.articles
             for around in self.suspects:
                 around.has_article = True
         self.open.append((tag, tag in HIDDEN, suspect))
@@ -196,7 +205,12 @@ def _adjoins(line: _Line, containers: set[int]) -> bool:
 
 def _main_lines(lines: list[_Line]) -> list[_Line]:
     """Lines of main text with the short ones that belong to it."""
-    core = np.flatnonzero(_flowing(np.array([line.free for line in lines])))
+    marked = any(line.inside for line in lines)
+    lengths = [len(line.text) * (line.inside > 0) if marked else line.free for line in lines]
+    core = np.flatnonzero(_flowing(np.array(lengths))) if any(lengths) else []
+    if marked or not len(core):
+        articles = {lines[i].inside for i in core}
+        return [line for line in lines if line.inside in articles]
     containers = {lines[i].container for i in core}
     places = {(lines[i].container, lines[i].tag) for i in core}
     first, last = int(core[0]), int(core[-1])
@@ -228,12 +242,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines()
-    if any(line.inside for line in lines):
-        return "\n".join(line.text for line in lines if line.inside)
-    if not any(line.free for line in lines):
-        return ""
-    return "\n".join(line.text for line in _main_lines(lines))
+    return "\n".join(line.text for line in _main_lines(page.lines()))
 
 
 def extract_main_text(html: Column) -> Column:
