@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import bind
+
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # kind, pattern, group whose length counts, least length
 SHAPES = (
@@ -43,11 +45,6 @@ PIECE = 256
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _carry(items: Column, move: Callable, emit: Callable, kind: str) -> Column:
     """Go through ``items`` with a position that starts at 0, and collect what each of them gives.
 
@@ -65,13 +62,13 @@ def _carry(items: Column, move: Callable, emit: Callable, kind: str) -> Column:
     def through(bound: Column) -> Column:
         def step(state: Column, first: Column) -> Column:
             add = lambda done: F.struct(done["at"].alias("at"), F.concat(state["outs"], F.array(done["out"])).alias("outs"))
-            return _bind(piece(state["at"], F.slice(bound, first, F.lit(PIECE))), add)
+            return bind(piece(state["at"], F.slice(bound, first, F.lit(PIECE))), add)
 
         firsts = F.when(F.size(bound) > 0, F.sequence(F.lit(1), F.size(bound), F.lit(PIECE))).otherwise(F.array().cast("array<int>"))
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("outs"))
         return F.aggregate(firsts, start, step, lambda state: F.flatten(state["outs"]))
 
-    return _bind(items, through)
+    return bind(items, through)
 
 
 def _matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int, accept: Callable | None = None) -> Column:
@@ -134,13 +131,13 @@ def _has_random_window(value: Column) -> Column:
 
     # Each piece reaches into the next one, so that no window is missed.
     pieces = F.regexp_extract_all(value, F.lit(f"(?=(.{{{WINDOW},{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
-    return F.exists(pieces, lambda piece: _bind(F.transform(F.split(piece, ""), lambda c: F.ascii(c)), scan))
+    return F.exists(pieces, lambda piece: bind(F.transform(F.split(piece, ""), lambda c: F.ascii(c)), scan))
 
 
 def _random_strings(text: Column) -> Column:
     """Spans of long unbroken strings that hold a random window beside harmless parts."""
     judge = lambda value: F.when(value.rlike(PLACEHOLDER), F.lit(False)).otherwise(_has_random_window(value))
-    suspicious = lambda value: _bind(F.regexp_replace(value, HARMLESS, ""), judge)
+    suspicious = lambda value: bind(F.regexp_replace(value, HARMLESS, ""), judge)
     return _matches(text, CANDIDATE, 0, WINDOW, "entropy", len(SHAPES), suspicious)
 
 
@@ -155,7 +152,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = docs.withColumn("base_spans", F.array_sort(F.concat(*shapes)))
     # Known shapes are blanked, so that a random string joined to one is still found.
     rest = redact(text, F.col("base_spans"), " ", keep_length=True)
-    return found.withColumn("secret_spans", _bind(rest, lambda r: F.array_sort(F.concat("base_spans", _random_strings(r)))))
+    return found.withColumn("secret_spans", bind(rest, lambda r: F.array_sort(F.concat("base_spans", _random_strings(r)))))
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]", keep_length: bool = False) -> Column:
@@ -184,7 +181,7 @@ def redact(text: Column, spans: Column, mask: str = "[secret]", keep_length: boo
         return F.concat(F.array_join(parts, ""), cut(last, F.char_length(text) - last))
 
     pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
-    return F.when(F.size(spans) == 0, text).otherwise(_bind(pieces, rebuild))
+    return F.when(F.size(spans) == 0, text).otherwise(bind(pieces, rebuild))
 
 
 def spans_text(spans: Column) -> Column:
