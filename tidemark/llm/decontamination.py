@@ -76,9 +76,10 @@ def _bit(seed: Column) -> Column:
 
 
 def _possible_hits(texts: DataFrame, seeds: DataFrame, masks: list[str], reach: int) -> DataFrame:
-    """``_doc, seed, place, around``: places whose hash may be among ``seeds``, each with ``reach`` words on both sides.
+    """``_doc, seed, text_before, place, around``: places whose hash may be among ``seeds``.
 
-    ``place`` is where the hashed words begin within ``around``.
+    ``around`` has ``reach`` words on both sides, and the hashed words begin at
+    ``place`` in it; ``text_before`` is the hash one place earlier.
     """
     bitmap, groups = _bitmap(seeds)
 
@@ -94,7 +95,7 @@ def _possible_hits(texts: DataFrame, seeds: DataFrame, masks: list[str], reach:
 
             def hit(i: Column) -> Column:
                 first = F.greatest(i - reach, F.lit(0))
-                return F.struct(F.get(found, i).alias("seed"), (i - first).alias("place"), F.slice(w, first + 1, F.lit(2 * reach)).alias("around"))
+                return F.struct(F.get(found, i).alias("seed"), F.get(found, i - 1).alias("text_before"), (i - first).alias("place"), F.slice(w, first + 1, F.lit(2 * reach)).alias("around"))
 
             return F.transform(at, hit)
 
@@ -127,11 +128,15 @@ def contaminated(
     runs = ["1" * r["length"] for r in parts.select("length").distinct().collect()]
     whole = F.coalesce(F.lit(None).cast("long"), *[F.when(F.col("length") == len(run), _seed(F.col("words"), F.col("item_at"), run)) for run in runs])
     masked = items.select("_item", F.explode(F.array(*_seeds(F.col("words"), MASKS))).alias("seeds"))
-    seeds = masked.select("_item", F.posexplode("seeds").alias("item_at", "seed")).union(parts.select("_item", "item_at", whole))
+    placed = masked.select("_item", "seeds", F.posexplode("seeds").alias("item_at", "seed"))
+    seeds = placed.select("_item", "item_at", "seed", F.get("seeds", F.col("item_at") - 1).alias("item_before"))
+    seeds = seeds.union(parts.select("_item", "item_at", whole, F.lit(None).cast("long")))
     seeds = materialize(seeds.distinct(), "seeds")
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     # Long enough for the item's words before and after any of its places.
     hits = _possible_hits(texts, seeds, [*MASKS, *runs], max(longest, 1)).join(seeds, "seed")
+    # Where the places before match as well, they lay both sides together in the same way.
+    hits = hits.where(~F.coalesce(F.col("text_before") == F.col("item_before"), F.lit(False)))
     beside = hits.join(items.select("_item", "item_id", F.col("words").alias("item_words")), "_item")
     start = F.col("place") - F.col("item_at")
     equal = F.transform("item_words", lambda word, k: F.coalesce((F.get("around", start + k) == word).cast("int"), F.lit(0)))
