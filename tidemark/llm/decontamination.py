@@ -27,6 +27,8 @@ MASKS = ("1101001011", "1110010101", "101000110011", "1111101")
 # Bits of the bitmap for each hash in it, and the most 64-bit groups it has. A fuller bitmap lets more places
 # through to the join, and none less.
 BITS_PER_HASH, MAX_GROUPS = 64, 1 << 18
+# A benchmark of at most so many hashes, some 50 MB, is sent to every task; a larger one meets the hits by a shuffle.
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -133,11 +135,13 @@ def contaminated(
     seeds = seeds.union(parts.select("_item", "item_at", whole, F.lit(None).cast("long")))
     seeds = materialize(seeds.distinct(), "seeds")
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    small = seeds.count() <= MAX_BROADCAST_HASHES
+    sent = lambda table: F.broadcast(table) if small else table
     # Long enough for the item's words before and after any of its places.
-    hits = _possible_hits(texts, seeds, [*MASKS, *runs], max(longest, 1)).join(seeds, "seed")
+    hits = _possible_hits(texts, seeds, [*MASKS, *runs], max(longest, 1)).join(sent(seeds), "seed")
     # Where the places before match as well, they lay both sides together in the same way.
     hits = hits.where(~F.coalesce(F.col("text_before") == F.col("item_before"), F.lit(False)))
-    beside = hits.join(items.select("_item", "item_id", F.col("words").alias("item_words")), "_item")
+    beside = hits.join(sent(items.select("_item", "item_id", F.col("words").alias("item_words"))), "_item")
     start = F.col("place") - F.col("item_at")
     equal = F.transform("item_words", lambda word, k: F.coalesce((F.get("around", start + k) == word).cast("int"), F.lit(0)))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda a, b: a + b)
