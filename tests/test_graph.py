@@ -229,3 +229,19 @@ def test_packages_count_commits_apart(spark):
         want[repo, tag] = (package, len(won), math.trunc(sum(days) / len(days)) if days else None)
     got = attr.package_lead_times(build_graph(collapse_commits(log)), root_priority(spark.createDataFrame(refs, REFS), log)).collect()
     assert {(r.repo_name, r.release_name): (r.package, r.commit_count, r.average_lead_time) for r in got} == want
+
+
+def test_a_line_that_changes_slices_often_needs_few_steps(spark, monkeypatch):
+    """Commits with alternating clocks lie in the first and the last slice in turn."""
+    import datetime as dt
+
+    from tidemark.operators import graph as gr
+
+    start = dt.datetime(2020, 1, 1)
+    commits = [("r", f"c{i:03}", start + dt.timedelta(hours=i + 1000 * (i % 2)), [f"c{i - 1:03}"] if i else []) for i in range(120)]
+    graph = build_graph(collapse_commits(spark.createDataFrame(commits, COMMIT_LOG)), slice_commits=30)
+    stored = []
+    monkeypatch.setattr(gr, "materialize", lambda df, label, write=gr.materialize: stored.append(label) or write(df, label))
+    got = {r.commit_hash: r.generation for r in attr.commit_generation_numbers(graph).collect()}
+    assert got == {f"c{i:03}": i + 1 for i in range(120)}
+    assert len(stored) < 40
