@@ -245,3 +245,17 @@ def test_a_line_that_changes_slices_often_needs_few_steps(spark, monkeypatch):
     got = {r.commit_hash: r.generation for r in attr.commit_generation_numbers(graph).collect()}
     assert got == {f"c{i:03}": i + 1 for i in range(120)}
     assert len(stored) < 40
+
+
+def test_packages_that_go_on_in_another_set_of_releases(spark, monkeypatch):
+    """Two packages on one line of commits, with more releases than a set of bits holds."""
+    import datetime as dt
+
+    monkeypatch.setattr(attr, "WALK_BITS", 8)
+    start = dt.datetime(2020, 1, 1)
+    commits = [("r", f"c{i:02}", start + dt.timedelta(days=i), [f"c{i - 1:02}"] if i else []) for i in range(40)]
+    refs = [("r", f"refs/tags/a@{i}", f"c{i:02}", None) for i in range(1, 40, 2)] + [("r", f"refs/tags/b@{i}", f"c{i:02}", None) for i in range(4, 40, 5)]
+    log, ref_df = spark.createDataFrame(commits, COMMIT_LOG), spark.createDataFrame(refs, REFS)
+    rows = attr.package_lead_times(build_graph(collapse_commits(log), slice_commits=9), root_priority(ref_df, log)).collect()
+    got = {r.release_name: (r.commit_count, r.average_lead_time) for r in rows}
+    assert got == {f"refs/tags/a@{i}": (2, 0) for i in range(1, 40, 2)} | {f"refs/tags/b@{i}": (5, 2) for i in range(4, 40, 5)}
