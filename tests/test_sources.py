@@ -37,3 +37,14 @@ def test_csv_times_before_1970(spark):
         out.write("repo_name,commit_hash,author_ts,parents\nr,a,-86399,\nr,b,0,a\n")
     found = {r.commit_hash: str(r.author_ts) for r in scan_commits(spark, path, "csv").collect()}
     assert found == {"a": "1969-12-31 00:00:01", "b": "1970-01-01 00:00:00"}
+
+
+def test_many_repositories_do_not_make_as_many_files(spark, tmp_path):
+    from tidemark.sources import parquet_store as ps
+    from tidemark.sources.schemas import STORED_SCHEMAS
+
+    names = spark.range(500).selectExpr("concat('team/repo-', id) as repo_name", "id as snapshot_id", "timestamp_ntz'2026-12-01' as snapshot_timestamp")
+    rows = spark.createDataFrame(names.collect(), STORED_SCHEMAS["snapshots"])
+    ps.write_tables({"snapshots": rows}, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 100
+    assert sorted(ps.read_tables(spark, str(tmp_path))["snapshots"].collect()) == sorted(rows.collect())
