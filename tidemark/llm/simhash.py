@@ -100,7 +100,7 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
     placed = _anchors(fingerprints)
     at_home = placed.select("half", F.col("home").alias("anchor"), F.col("fp").alias("a"))
     in_reach = placed.select("half", F.explode("reach").alias("anchor"), F.col("fp").alias("b"))
-    near = at_home.join(in_reach, ["half", "anchor"]).where(
+    near = at_home.join(in_reach.hint("merge"), ["half", "anchor"]).where(
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
     )
     return near.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
@@ -111,12 +111,13 @@ def near_duplicate_groups(fingerprinted: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``fp``; ``fingerprinted`` is read twice, so hand in a
     stored table. A group without any doc_id has a null ``component_id``.
+    Only the last join may gather its smaller table in the driver.
     """
     distinct = materialize(fingerprinted.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     groups = connected_components(near_fingerprints(distinct.select("fp")))
-    labelled = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+    labelled = distinct.join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = labelled.select("fp", "component").join(smallest, "component")
+    members = labelled.select("fp", "component").join(smallest.hint("merge"), "component")
     return fingerprinted.join(members, "fp")
