@@ -1,7 +1,9 @@
 """Plan checks: filters reach the Parquet scan and scans read only the columns used."""
 
 from conftest import data_dir
+from tidemark.operators.commits import collapse_commits
 from tidemark.plans import jobs
+from tidemark.plans.history import History
 
 
 def _plan(df) -> str:
@@ -17,3 +19,8 @@ def test_ref_lookup_reads_three_log_columns(spark):
     plan = _plan(jobs.ref_timestamps(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<repo_name:string,commit_hash:string,author_ts:timestamp_ntz>" in plan
     assert "parents" not in plan
+
+
+def test_commit_rows_are_not_gathered_before_their_exchange(spark):
+    before_exchange = _plan(collapse_commits(History.open(spark, data_dir("sf0.001")).commit_log)).split("Exchange")[-1]
+    assert "FileScan" in before_exchange and "Aggregate" not in before_exchange

@@ -52,7 +52,8 @@ def update_attribution(
     changed = changed_repositories(
         repo_fingerprints(earlier_commits, earlier_roots), repo_fingerprints(commits, roots)
     )
-    scope_commits = commits.join(changed, "repo_name", "left_semi")
+    # Without their numbers the chosen commits are stored anew, and chosen only once.
+    scope_commits = commits.drop("id").join(changed, "repo_name", "left_semi")
     scope_roots = roots.join(changed, "repo_name", "left_semi")
     redone = commit_attribution(build_graph(scope_commits), scope_roots)
     kept = earlier.join(changed, "repo_name", "left_anti")
