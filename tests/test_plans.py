@@ -24,3 +24,9 @@ def test_ref_lookup_reads_three_log_columns(spark):
 def test_commit_rows_are_not_gathered_before_their_exchange(spark):
     before_exchange = _plan(collapse_commits(History.open(spark, data_dir("sf0.001")).commit_log)).split("Exchange")[-1]
     assert "FileScan" in before_exchange and "Aggregate" not in before_exchange
+
+
+def test_sets_of_releases_are_counted_by_all_tasks(spark):
+    for job in (jobs.release_changelog, jobs.package_lead_times):
+        counting = _plan(job(spark, data_dir("sf0.001"))).split("MapInPandas")[1]
+        assert "RoundRobinPartitioning" in counting.split("Exchange")[1]
