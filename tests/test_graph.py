@@ -259,3 +259,24 @@ def test_packages_that_go_on_in_another_set_of_releases(spark, monkeypatch):
     rows = attr.package_lead_times(build_graph(collapse_commits(log), slice_commits=9), root_priority(ref_df, log)).collect()
     got = {r.release_name: (r.commit_count, r.average_lead_time) for r in rows}
     assert got == {f"refs/tags/a@{i}": (2, 0) for i in range(1, 40, 2)} | {f"refs/tags/b@{i}": (5, 2) for i in range(4, 40, 5)}
+
+
+def test_counts_for_many_branches_send_the_links_of_a_slice_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators import graph as gr
+
+    commits, _ = random_history(3, repos=1)
+    graph = build_graph(collapse_commits(spark.createDataFrame(commits, COMMIT_LOG)))
+
+    def count_links(columns, *_):
+        def through(links, labels):
+            return labels.head(1).assign(commits=len(links), valued=0, total=0)[columns]
+
+        return through
+
+    monkeypatch.setattr(gr, "_through_slice", count_links)
+    seeds = graph.nodes.select("part", "id", F.lit(1).cast("long").alias("label")).join(spark.range(20).withColumnRenamed("id", "walk"))
+    no_values = graph.nodes.where("false").select("part", "id", F.lit(0).cast("long").alias("value"))
+    sent = graph.spread(seeds, count=no_values).agg(F.sum("commits")).first()[0]
+    assert sent == graph.links.count() > 0

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import ZERO_ID, is_branch, is_release
+from tidemark.functions.expressions import ZERO_ID, is_branch, is_release, packed_hash
 from tidemark.operators.attribution import WALK_BITS, reached_by_member
-from tidemark.operators.graph import CommitGraph
+from tidemark.operators.graph import COMMIT_KEY, CommitGraph
 from tidemark.operators.ranking import ordered_rank
 from tidemark.session import materialize
 
@@ -56,10 +56,9 @@ def _dropped_commits(graph: CommitGraph, moves: DataFrame) -> DataFrame:
     A set of bits carries many moves at once: the new commit of each stands just
     before its old one, and commits are counted that have the second bit alone.
     """
-    held = graph.ids().select("repo_name", "commit_hash")
     moves = moves.select("repo_name", "old_id", "new_id").distinct()
     for end in ("old_id", "new_id"):
-        moves = moves.join(held.withColumnRenamed("commit_hash", end), ["repo_name", end], "left_semi")
+        moves = moves.withColumn("packed", packed_hash(end)).join(graph.nodes.select(*COMMIT_KEY), COMMIT_KEY, "left_semi").drop("packed")
     place, pairs = F.col("rank") - 1, WALK_BITS // 2
     placed = ordered_rank(moves, ["repo_name"], ["old_id", "new_id"], "rank").select(
         "repo_name", "old_id", "new_id", F.floor(place / pairs).alias("walk"), (2 * (place % pairs) + 1).alias("bit")
