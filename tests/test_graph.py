@@ -280,3 +280,19 @@ def test_counts_for_many_branches_send_the_links_of_a_slice_once(spark, monkeypa
     no_values = graph.nodes.where("false").select("part", "id", F.lit(0).cast("long").alias("value"))
     sent = graph.spread(seeds, count=no_values).agg(F.sum("commits")).first()[0]
     assert sent == graph.links.count() > 0
+
+
+def test_changed_repositories_are_walked_in_the_given_graph(spark, monkeypatch):
+    from tidemark.operators import incremental
+
+    commits, refs = random_history(4)
+    refs += [(f"r{i}", "refs/heads/main", "c39", None) for i in range(4)]
+    log, now = spark.createDataFrame(commits, COMMIT_LOG), spark.createDataFrame(refs, REFS)
+    before = spark.createDataFrame([r for r in refs if r[0] != "r1"] + [("r1", "refs/heads/main", "c20", None)], REFS)
+    collapsed = collapse_commits(log)
+    graph = build_graph(collapsed)
+    earlier_roots, roots = root_priority(before, log), root_priority(now, log)
+    earlier = attr.commit_attribution(graph, earlier_roots)
+    monkeypatch.setattr(incremental, "build_graph", None)
+    updated = incremental.update_attribution(earlier, collapsed, earlier_roots, collapsed, roots, graph)
+    assert {(r.repo_name, r.commit_hash): r.root_name for r in updated.collect()} == sequential_walk(commits, refs)

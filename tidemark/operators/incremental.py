@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.attribution import commit_attribution
-from tidemark.operators.graph import build_graph
+from tidemark.operators.graph import CommitGraph, build_graph
+from tidemark.session import materialize
 
 
 def _fingerprint(df: DataFrame, cols: list[str], name: str) -> DataFrame:
@@ -42,19 +43,22 @@ def update_attribution(
     earlier_roots: DataFrame,
     commits: DataFrame,
     roots: DataFrame,
+    graph: CommitGraph | None = None,
 ) -> DataFrame:
     """The attribution of the current commits and roots, re-walking only changed repositories.
 
     Equal, row for row, to ``commit_attribution`` over the current inputs,
     provided ``earlier`` was the attribution of ``earlier_commits`` and
-    ``earlier_roots``.
+    ``earlier_roots``. Given the ``graph`` of the current commits, the changed
+    repositories are walked in it; otherwise one is built for them alone.
     """
     changed = changed_repositories(
         repo_fingerprints(earlier_commits, earlier_roots), repo_fingerprints(commits, roots)
     )
-    # Without their numbers the chosen commits are stored anew, and chosen only once.
-    scope_commits = commits.drop("id").join(changed, "repo_name", "left_semi")
-    scope_roots = roots.join(changed, "repo_name", "left_semi")
-    redone = commit_attribution(build_graph(scope_commits), scope_roots)
+    changed = materialize(changed, "changed-repositories")
+    if graph is None:
+        # Without their numbers the chosen commits are stored anew, and chosen only once.
+        graph = build_graph(commits.drop("id").join(changed, "repo_name", "left_semi"))
+    redone = commit_attribution(graph, roots.join(changed, "repo_name", "left_semi"))
     kept = earlier.join(changed, "repo_name", "left_anti")
     return kept.unionByName(redone.select(*earlier.columns))
