@@ -37,11 +37,13 @@ def kpi_history_by_snapshot(graph: CommitGraph, snapshots: DataFrame, branches:
     shipped = materialize(shipped.select("id", F.col("label").alias("first_release")), "first-release")
 
     commit_day = F.to_date(round_to_minute("author_ts")).alias("commit_day")
+    # Slices stand for their repositories until the commits are counted: a number travels instead of a name.
     alike = (
         held.join(shipped, "id", "left")
-        .join(graph.nodes.select("id", "repo_name", commit_day), "id")
-        .groupBy("repo_name", "walk", "label", "first_release", "commit_day")
+        .join(graph.nodes.select("id", commit_day), "id")
+        .groupBy("part", "walk", "label", "first_release", "commit_day")
         .agg(F.count("*").alias("n"))
+        .join(graph.slices.select("part", "repo_name"), "part")
     )
     by_snapshot = alike.select(
         "repo_name", "walk", F.explode(F.pandas_udf(_bits, "array<long>")("label")).alias("bit"), "first_release", "commit_day", "n"
@@ -54,12 +56,15 @@ def kpi_history_by_snapshot(graph: CommitGraph, snapshots: DataFrame, branches:
         F.sum(F.when(aged, F.col("n") * day_difference("snapshot_timestamp", "commit_day"))).alias("days"),
         F.sum(F.when(aged, F.col("n"))).alias("aged"),
     )
-    head_release = graph.ids().join(shipped, "id").drop("id")
-    was_released = F.coalesce(F.col("first_release") <= _moment("snapshot_timestamp"), F.lit(False))
+    # The heads look up their commits, so that the history stays where it is stored.
+    branch = ["snapshot_id", "branch_name"]
+    found = graph.seeds(heads.select("repo_name", "commit_hash", F.col("repo_name").alias("of"), *branch, "snapshot_timestamp"))
+    released = found.join(shipped, "id").where(F.col("first_release") <= _moment("snapshot_timestamp"))
     names = (
-        heads.join(head_release, ["repo_name", "commit_hash"], "left")
+        heads.select("repo_name", *branch, F.lit(False).alias("released"))
+        .union(released.select("of", *branch, F.lit(True)))
         .groupBy("repo_name", "snapshot_id", "branch_name")
-        .agg(F.max(was_released).alias("released"))
+        .agg(F.max("released").alias("released"))
         .groupBy("repo_name", "snapshot_id")
         .agg(F.count("*").alias("branches"), F.count_if("released").alias("released_branches"))
     )
