@@ -10,6 +10,8 @@ from tidemark.operators import models as md
 from tidemark.operators import similarity as sm
 from tidemark.operators import tables as tb
 from tidemark.plans import jobs
+from tidemark.plans.history import History
+from tidemark.session import materialize
 from tidemark.sources.schemas import COMMIT_LOG
 
 
@@ -86,3 +88,10 @@ def test_release_estimate_beats_overall_median_on_held_out_commits(spark):
 def test_anomalies_have_large_robust_scores(spark):
     rows = jobs.lead_time_anomalies(spark, data_dir("sf0.001")).collect()
     assert all(abs(r.robust_z) > md.ANOMALY_Z for r in rows)
+
+
+def test_branch_likelihood_reads_the_attribution_once(spark):
+    h = History.open(spark, data_dir("sf0.001"))
+    attribution = materialize(h.attribution, "read-once")
+    scored = md.branch_release_likelihood(h.table("stored_snapshots"), h.table("stored_branches"), attribution, h.refs)
+    assert scored.count() and not any("read-once" in file for file in scored.inputFiles())

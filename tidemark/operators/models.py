@@ -11,6 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.expressions import packed_hash
+from tidemark.session import materialize
+
 # Commits whose hash falls in this fifth are held out to measure accuracy.
 HOLDOUT_BUCKET = 0
 HOLDOUT_BUCKETS = 5
@@ -102,8 +105,9 @@ def branch_features(snapshots: DataFrame, branches: DataFrame, attribution: Data
         F.countDistinct("snapshot_id").alias("snapshots"),
         F.countDistinct("commit_hash").alias("heads"),
     )
-    status = attribution.select("repo_name", "commit_hash", "release_timestamp", "commit_timestamp")
-    feats = last.join(status, ["repo_name", "commit_hash"], "left")
+    packed = packed_hash("commit_hash").alias("packed")
+    status = attribution.select("repo_name", packed, "release_timestamp", "commit_timestamp")
+    feats = last.select("*", packed).join(status, ["repo_name", "packed"], "left")
     return feats.select(
         "repo_name",
         "branch_name",
@@ -127,7 +131,9 @@ def branch_release_likelihood(snapshots: DataFrame, branches: DataFrame, attribu
     from pyspark.ml.feature import VectorAssembler
 
     cols = ["f_snapshots", "f_heads", "f_span_days", "f_head_age", "f_fix_or_release"]
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(branch_features(snapshots, branches, attribution))
+    # Training reads the features many times, so they are joined once.
+    features = materialize(branch_features(snapshots, branches, attribution), "branch-features")
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(features)
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(data)
     open_heads = (
         refs.where(F.col("ref_name").startswith("refs/heads/"))
