@@ -296,3 +296,16 @@ def test_changed_repositories_are_walked_in_the_given_graph(spark, monkeypatch):
     monkeypatch.setattr(incremental, "build_graph", None)
     updated = incremental.update_attribution(earlier, collapsed, earlier_roots, collapsed, roots, graph)
     assert {(r.repo_name, r.commit_hash): r.root_name for r in updated.collect()} == sequential_walk(commits, refs)
+
+
+def test_stored_commits_keep_their_first_parent(spark):
+    """The first parent is stored as its place among the parents."""
+    from tidemark.operators.graph import store_commits
+
+    commits, _ = random_history(6)
+    collapsed = collapse_commits(spark.createDataFrame(commits, COMMIT_LOG))
+    stored = store_commits(collapsed, "first-parents")
+    columns = ["repo_name", "commit_hash", "parents", "first_parent"]
+    assert sorted(stored.select(columns).collect(), key=str) == sorted(collapsed.select(columns).collect(), key=str)
+    files = spark.read.parquet(*stored.inputFiles())
+    assert "first_parent" not in files.columns
